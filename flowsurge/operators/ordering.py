@@ -33,5 +33,5 @@ def sort_daily_traffic(daily: DataFrame) -> DataFrame:
         .join(per_ip.drop("n_ip"), ["bf_date", "ip"], "inner")
         .join(per_day, "bf_date", "inner")
         .withColumn("seq", (F.col("day_offset") + F.col("ip_offset") + F.col("pos")).cast("long"))
-        .drop("pos", "ip_offset", "day_offset")
+        .select(*daily.columns, "seq")
     )

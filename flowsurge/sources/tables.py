@@ -10,27 +10,58 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "TIMESTAMP": TimestampType(),
+    "DATE": DateType(),
+    "STRING": StringType(),
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "DOUBLE": DoubleType(),
+    "BOOLEAN": BooleanType(),
+}
+
+
+def _schema(columns: str) -> StructType:
+    """A nullable schema from 'name TYPE, ...' with the simple types used here."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
-FLOWS = StructType.fromDDL(
+FLOWS = _schema(
     "first_switched TIMESTAMP, ipv4_src_addr STRING, ipv6_src_addr STRING, src_asn BIGINT, "
     "in_bytes BIGINT, exporter_ipv4_address STRING, partition_date DATE"
 )
-FLOW_SCALE = StructType.fromDDL("time TIMESTAMP, scale DOUBLE")
-SUSPECT_ASN = StructType.fromDDL("asn BIGINT, name STRING, analyse INT, is_pl2020 BOOLEAN")
-ROUTERS = StructType.fromDDL("ip STRING, is_pt BOOLEAN")
-VPN_IPS = StructType.fromDDL("ip STRING, is_vpn_datacenter BOOLEAN, vpn_service_name STRING")
-FIXTURES = StructType.fromDDL(
+FLOW_SCALE = _schema("time TIMESTAMP, scale DOUBLE")
+SUSPECT_ASN = _schema("asn BIGINT, name STRING, analyse INT, is_pl2020 BOOLEAN")
+ROUTERS = _schema("ip STRING, is_pt BOOLEAN")
+VPN_IPS = _schema("ip STRING, is_vpn_datacenter BOOLEAN, vpn_service_name STRING")
+FIXTURES = _schema(
     "match_id BIGINT, season STRING, game_week INT, type STRING, match_time_utc TIMESTAMP, "
     "date DATE, ko_time STRING, home_team STRING, away_team STRING"
 )
-IP_LIST_LINES = StructType.fromDDL("file_name STRING, line STRING, landed_at TIMESTAMP")
-MATCH_REPORT = StructType.fromDDL(
+IP_LIST_LINES = _schema("file_name STRING, line STRING, landed_at TIMESTAMP")
+MATCH_REPORT = _schema(
     "ip STRING, asn BIGINT, as_name STRING, analyse INT, vpn BOOLEAN, vpn_name STRING, "
     "season STRING, game_week INT, ko_timestamp TIMESTAMP, timestamp TIMESTAMP, "
     "gigabits DOUBLE, piracy_gigabits DOUBLE, gbps DOUBLE, piracy_gbps DOUBLE"
 )
-DAILY_TRAFFIC = StructType.fromDDL(
+DAILY_TRAFFIC = _schema(
     "bf_date DATE, bf_time STRING, asn BIGINT, ip STRING, gbps DOUBLE, gbps_day DOUBLE"
 )
 
