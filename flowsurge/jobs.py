@@ -230,9 +230,13 @@ def _rises(t: Tables) -> DataFrame:
     return series.lagged_rise(series.centered_smooth(norm))
 
 
+def _season_slots(t: Tables) -> DataFrame:
+    return cal.kickoff_slots(cal.league_kickoffs(t.fixtures, SEASON))
+
+
 def _scores(t: Tables) -> DataFrame:
-    slots = cal.kickoff_slots(cal.league_kickoffs(t.fixtures, SEASON))
-    return scoring.rise_count(scoring.kickoff_interval_join(_rises(t), slots))
+    pivot = _pivot(t)
+    return scoring.all_rise_counts(pivot, series.top_talkers(pivot), _season_slots(t))
 
 
 def traffic_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,8 +280,8 @@ def lagged_rise(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kickoff_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rises at the detection-window slots of each kick-off of the season."""
     t = _t(spark, tables_dir)
-    slots = cal.kickoff_slots(cal.league_kickoffs(t.fixtures, SEASON))
-    return scoring.kickoff_interval_join(_rises(t), slots)
+    pivot = _pivot(t)
+    return scoring.window_rises(pivot, series.top_talkers(pivot), _season_slots(t))
 
 
 def rise_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,15 +22,18 @@ from flowsurge.operators.series import (
     TOP_TALKER_MIN_PEAK_GBPS,
     series_window,
 )
-from flowsurge.session import broadcast_if_small
 
 RISE_MIN = 0.1
 FLAG_MIN_COUNT = 10
 
+# rise[i] needs x from slot i-7 to slot i+4, so it exists for slots 7 to 283.
+FIRST_RISE_SLOT = SMOOTH_SLOTS - 1
+LAST_RISE_SLOT = C.SLOTS_PER_DAY - 1 - SMOOTH_SLOTS // 2
+
 
 def kickoff_interval_join(rises: DataFrame, slots: DataFrame) -> DataFrame:
-    """Pair each kick-off (from `kickoff_slots`) with its window slots in every series of its day."""
-    ko = broadcast_if_small(slots.select("ko_timestamp", F.col("bf_date").alias("ko_date"), "first_slot", "last_slot"))
+    """Pair each kick-off (from `kickoff_slots`) with its window slots in every dense series of its day."""
+    ko = kickoff_days(slots)
     joined = rises.join(
         ko,
         (rises["bf_date"] == ko["ko_date"]) & rises["slot"].between(ko["first_slot"], ko["last_slot"]),
@@ -57,7 +60,8 @@ def rank_within_kickoff(scores: DataFrame) -> DataFrame:
     above_w = Window.partitionBy("ko_timestamp").orderBy(F.col("rise_count").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    hist = broadcast_if_small(
+    # At most 28 scores per kick-off: small by construction.
+    hist = F.broadcast(
         hist.withColumn("n_higher", F.coalesce(F.sum("n_same").over(above_w), F.lit(0))).drop("n_same")
     )
     tie = Window.partitionBy("ko_timestamp", "rise_count").orderBy("ip")
@@ -74,50 +78,71 @@ def flag_surges(scores: DataFrame, min_count: int = FLAG_MIN_COUNT) -> DataFrame
     return scores.where(F.col("rise_count") > min_count)
 
 
-def sparse_rises(pivot: DataFrame, slots: DataFrame, min_peak: float = TOP_TALKER_MIN_PEAK_GBPS) -> DataFrame:
-    """Rises of top-talker series at the window slots of their day's kick-offs, without zero filling.
-
-    Works on the sparse `traffic_pivot` (slots with traffic only):
+def sparse_normalized(pivot: DataFrame, min_peak: float = TOP_TALKER_MIN_PEAK_GBPS) -> DataFrame:
+    """Normalised x of the present slots of top-talker series, without zero filling.
 
-    * min over the zero-filled day is 0 whenever a slot is missing (rates are
-      never negative), else the smallest value; so x of a missing slot is 0;
-    * rise[i] = (sum x[i+1..i+4] - sum x[i-7..i-4]) / 8 for i in 7..283, so
-      each present slot j adds +x/8 to rises at j-4..j-1 and -x/8 at j+4..j+7.
-
-    Only slots that can reach a kick-off window are expanded. The result has
-    one row per (ko_timestamp, ip, slot) whose rise has a non-zero term; a
-    slot without one has rise 0 and can never count.
+    Rates are never negative, so the minimum over the zero-filled day is 0
+    whenever a slot is missing, else the smallest value; x of a missing slot
+    is therefore always 0. Rows with x = 0 are dropped.
     """
     w = series_window()
     n = F.count("gbps").over(w)
     peak = F.max("gbps").over(w)
     floor = F.when(n < C.SLOTS_PER_DAY, F.lit(0.0)).otherwise(F.min("gbps").over(w))
     stats = pivot.select(*SERIES_KEY, "slot", "gbps", peak.alias("peak"), floor.alias("floor"))
-    norm = stats.where(C.above("peak", min_peak)).select(
-        *SERIES_KEY,
-        "slot",
-        F.coalesce(F.try_divide(F.col("gbps") - F.col("floor"), F.col("peak") - F.col("floor")), F.lit(0.0)).alias("x"),
-    ).where(F.col("x") != 0)
+    return (
+        stats.where(C.above("peak", min_peak))
+        .select(
+            *SERIES_KEY,
+            "slot",
+            F.coalesce(F.try_divide(F.col("gbps") - F.col("floor"), F.col("peak") - F.col("floor")), F.lit(0.0)).alias("x"),
+        )
+        .where(F.col("x") != 0)
+    )
 
+
+def rise_terms(norm: DataFrame) -> DataFrame:
+    """Each present slot j's terms of the rises it affects: (bf_date, ip, i, term).
+
+    rise[i] = (sum x[i+1..i+4] - sum x[i-7..i-4]) / 8 for i in 7..283, so x[j]
+    adds +x/8 to rises at j-4..j-1 and -x/8 at j+4..j+7.
+    """
     half = SMOOTH_SLOTS // 2
-    lead = list(range(-half, 0))  # i = j-4 .. j-1 see x[j] among their next four slots
-    trail = list(range(RISE_LAG_SLOTS, RISE_LAG_SLOTS + half))  # i = j+4 .. j+7 see it four slots back
+    lead = list(range(-half, 0))
+    trail = list(range(RISE_LAG_SLOTS, RISE_LAG_SLOTS + half))
     terms = F.array(
         *[F.struct(F.lit(d).alias("d"), F.lit(1.0).alias("sign")) for d in lead],
         *[F.struct(F.lit(d).alias("d"), F.lit(-1.0).alias("sign")) for d in trail],
     )
-    first_defined = SMOOTH_SLOTS - 1
-    last_defined = C.SLOTS_PER_DAY - 1 - half
-    contrib = (
+    return (
         norm.select(*SERIES_KEY, "slot", "x", F.inline(terms))
         .select(
             *SERIES_KEY,
             (F.col("slot") + F.col("d")).alias("i"),
             (F.col("sign") * F.col("x") / SMOOTH_SLOTS).alias("term"),
         )
-        .where(F.col("i").between(first_defined, last_defined))
+        .where(F.col("i").between(FIRST_RISE_SLOT, LAST_RISE_SLOT))
     )
-    ko = broadcast_if_small(slots.select("ko_timestamp", F.col("bf_date").alias("ko_date"), "first_slot", "last_slot"))
+
+
+def kickoff_days(slots: DataFrame) -> DataFrame:
+    """Kick-off windows keyed by day for broadcast joins.
+
+    One row per kick-off of the calendar (a few hundred a season), so the
+    table is small by construction.
+    """
+    return F.broadcast(slots.select("ko_timestamp", F.col("bf_date").alias("ko_date"), "first_slot", "last_slot"))
+
+
+def sparse_rises(pivot: DataFrame, slots: DataFrame, min_peak: float = TOP_TALKER_MIN_PEAK_GBPS) -> DataFrame:
+    """Rises of top-talker series at the window slots of their day's kick-offs.
+
+    One row per (bf_date, ip, ko_timestamp, slot) whose rise has a non-zero
+    term; any other defined window slot has rise 0 and can never count. Only
+    slots that reach a kick-off window are expanded.
+    """
+    contrib = rise_terms(sparse_normalized(pivot, min_peak))
+    ko = kickoff_days(slots)
     in_window = contrib.join(
         ko,
         (contrib["bf_date"] == ko["ko_date"]) & contrib["i"].between(ko["first_slot"], ko["last_slot"]),
@@ -130,6 +155,39 @@ def sparse_rises(pivot: DataFrame, slots: DataFrame, min_peak: float = TOP_TALKE
     )
 
 
+def series_kickoffs(talkers: DataFrame, slots: DataFrame) -> DataFrame:
+    """Every (kick-off, top-talker series of its day) pair with the kick-off's window."""
+    ko = kickoff_days(slots)
+    return talkers.join(ko, talkers["bf_date"] == ko["ko_date"], "inner").select(
+        "bf_date", "ip", "ko_timestamp", "first_slot", "last_slot"
+    )
+
+
+def window_rises(pivot: DataFrame, talkers: DataFrame, slots: DataFrame) -> DataFrame:
+    """Like `kickoff_interval_join`, from the sparse series: every window slot with its rise.
+
+    Slots without a rise term get 0 inside the defined range 7..283 and NULL
+    outside it.
+    """
+    grid = series_kickoffs(talkers, slots).select(
+        *SERIES_KEY, "ko_timestamp", F.explode(F.sequence("first_slot", "last_slot")).alias("slot")
+    )
+    rises = sparse_rises(pivot, slots)
+    defined = F.col("slot").between(FIRST_RISE_SLOT, LAST_RISE_SLOT)
+    return grid.join(rises, [*SERIES_KEY, "ko_timestamp", "slot"], "left").select(
+        "ko_timestamp", "ip", "slot", F.when(defined, F.coalesce(F.col("rise"), F.lit(0.0))).alias("rise")
+    )
+
+
+def all_rise_counts(pivot: DataFrame, talkers: DataFrame, slots: DataFrame, rise_min: float = RISE_MIN) -> DataFrame:
+    """`rise_count` for every (kick-off, top-talker series of its day), zero scores included."""
+    counts = sparse_rise_count(sparse_rises(pivot, slots), rise_min)
+    pairs = series_kickoffs(talkers, slots).select("ko_timestamp", "ip")
+    return pairs.join(counts, ["ko_timestamp", "ip"], "left").select(
+        "ko_timestamp", "ip", F.coalesce(F.col("rise_count"), F.lit(0)).cast("long").alias("rise_count")
+    )
+
+
 def sparse_rise_count(rises: DataFrame, rise_min: float = RISE_MIN) -> DataFrame:
     """Per (ko_timestamp, ip): slots of `sparse_rises` whose rise exceeds `rise_min`.
 
