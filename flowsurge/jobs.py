@@ -400,3 +400,25 @@ def missing_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     lists = _lists(t)
     return rp.missing_ips(lists, report_plan.window_ip_traffic(t, lists))
 
+
+
+# --- summaries ---------------------------------------------------------------------------
+
+
+def report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per kick-off totals and peaks of the report table."""
+    return rp.report_summary(_t(spark, tables_dir).match_ip_traffic)
+
+
+def network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and network totals of the report table."""
+    return rp.network_summary(_t(spark, tables_dir).match_ip_traffic)
+
+
+def detection_list_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged, listed and both, per season kick-off on a day holding flows."""
+    t = _t(spark, tables_dir)
+    days = daily_plan.match_days(t.flows, t.fixtures, SEASON)
+    slots = daily_plan.kickoff_windows(t.fixtures, SEASON, days)
+    suspects = daily_plan.detect_surges(daily_plan.daily_ip_traffic(t, days), slots)
+    return daily_plan.detection_list_overlap(suspects, _lists(t), slots)

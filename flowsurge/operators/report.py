@@ -8,7 +8,7 @@ at most 40 buckets, so no group can skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
@@ -123,3 +123,44 @@ def assemble_report(window_traffic: DataFrame, weeks: DataFrame) -> DataFrame:
             "piracy_gbps",
         )
     )
+
+
+def distinct_report_rows(report: DataFrame) -> DataFrame:
+    """Report rows with exact repeats (a kick-off loaded twice) counted once."""
+    return report.dropDuplicates()
+
+
+def report_summary(report: DataFrame) -> DataFrame:
+    """Per kick-off: addresses, buckets, total and excess volume, peak total and excess rate, VPN addresses.
+
+    Peaks are over buckets of the summed rates of all reported addresses. A
+    window per (kick-off, bucket) holds one row per reported address, so it
+    stays small; NULL keys form their own groups.
+    """
+    rows = distinct_report_rows(report)
+    key = ["season", "game_week", "ko_timestamp"]
+    bucket = Window.partitionBy(*key, "timestamp")
+    with_bucket = rows.withColumns(
+        {"bucket_gbps": F.sum("gbps").over(bucket), "bucket_piracy_gbps": F.sum("piracy_gbps").over(bucket)}
+    )
+    return with_bucket.groupBy(*key).agg(
+        F.count_distinct("ip").alias("n_addresses"),
+        F.count("*").alias("n_rows"),
+        F.sum("gigabits").alias("gigabits"),
+        F.sum("piracy_gigabits").alias("piracy_gigabits"),
+        F.max("bucket_gbps").alias("peak_gbps"),
+        F.max("bucket_piracy_gbps").alias("peak_piracy_gbps"),
+        F.count_distinct(F.when(F.col("vpn"), F.col("ip"))).alias("n_vpn_addresses"),
+    )
+
+
+def network_summary(report: DataFrame) -> DataFrame:
+    """Per season and network: addresses and kick-offs reported, total and excess volume."""
+    rows = distinct_report_rows(report)
+    return rows.groupBy("season", "asn").agg(
+        F.max("as_name").alias("as_name"),
+        F.count_distinct("ip").alias("n_addresses"),
+        F.count_distinct("ko_timestamp").alias("n_kickoffs"),
+        F.sum("gigabits").alias("gigabits"),
+        F.sum("piracy_gigabits").alias("piracy_gigabits"),
+    )

@@ -139,3 +139,24 @@ def scheduled_detection(
     )
     manifest.write.mode("overwrite").parquet(f"{output}/manifest")
     return spark.read.parquet(f"{output}/manifest")
+
+
+def detection_list_overlap(suspects: DataFrame, lists: DataFrame, kickoffs: DataFrame) -> DataFrame:
+    """Per kick-off: addresses flagged, addresses listed and how many are both.
+
+    `kickoffs` names the kick-offs to report (each appears, with zeros when
+    nothing was flagged or listed); `lists` are (ko_timestamp, ip) pairs.
+    """
+    flagged = suspects.select("ko_timestamp", "ip").distinct().withColumn("flagged", F.lit(True))
+    listed = lists.where(F.col("ip").isNotNull()).select("ko_timestamp", "ip").distinct().withColumn("listed", F.lit(True))
+    both = flagged.join(listed, ["ko_timestamp", "ip"], "full")
+    counts = both.groupBy("ko_timestamp").agg(
+        F.count_if(F.col("flagged")).alias("n_flagged"),
+        F.count_if(F.col("listed")).alias("n_listed"),
+        F.count_if(F.col("flagged") & F.col("listed")).alias("n_both"),
+    )
+    zero = F.lit(0).cast("long")
+    return kickoffs.select("ko_timestamp").distinct().join(counts, "ko_timestamp", "left").select(
+        "ko_timestamp",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("n_flagged", "n_listed", "n_both")],
+    )
