@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,23 @@ from pyspark.sql import functions as F
 # left to a shuffle join that adaptive execution may still convert.
 BROADCAST_MAX_ROWS = 200_000
 
+# Row counts already measured, by (plan, input files, limit). A table that is
+# rewritten gets new files and so a new key; the stream, which rebuilds the
+# same lookups every micro-batch, counts each lookup once.
+_counted: dict[tuple, int] = {}
+_lock = threading.Lock()
+
+
+def _count_upto(df: DataFrame, limit: int) -> int:
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    with _lock:
+        if key in _counted:
+            return _counted[key]
+    n = df.limit(limit).count()
+    with _lock:
+        _counted[key] = n
+    return n
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark `df` for broadcast only after checking that it has at most `max_rows` rows.
@@ -20,7 +38,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     the side turns out to be large; in that case the plain DataFrame is
     returned and Spark picks a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = _count_upto(df, max_rows + 1)
     return F.broadcast(df) if n <= max_rows else df
 
 
