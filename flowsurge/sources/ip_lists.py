@@ -22,7 +22,7 @@ from flowsurge.functions import columns as C
 log = logging.getLogger(__name__)
 
 HEADER = "ip"
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark some editors put before the header
 
 
 def clean_line(line: str | F.Column = "line") -> F.Column:
@@ -133,3 +133,16 @@ def read_back_lists(spark: SparkSession, folder: str) -> DataFrame:
     w = Window.partitionBy("list_name").orderBy("seq")
     numbered = raw.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
     return numbered.where(F.col("position") > 0).select("list_name", "position", "ip")
+
+
+def require_lists(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The lines of the requested list files; raises ValueError naming any requested file that is absent.
+
+    Only the requested names come back to the driver, never the lines.
+    """
+    spark = lines.sparkSession
+    wanted = spark.createDataFrame([(n,) for n in names], "file_name string")
+    missing = [r.file_name for r in wanted.join(lines.select("file_name").distinct(), "file_name", "left_anti").collect()]
+    if missing:
+        raise ValueError(f"address lists not found: {', '.join(sorted(missing))}")
+    return lines.join(F.broadcast(wanted), "file_name", "left_semi")

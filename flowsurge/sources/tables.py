@@ -110,3 +110,19 @@ class Tables:
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "Tables":
         return cls(**{name: read_table(spark, base, name) for name in SCHEMAS})
+
+
+def register_views(spark: SparkSession, t: Tables) -> None:
+    """Register every table as a temporary view under its own name."""
+    for name in SCHEMAS:
+        getattr(t, name).createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, t: Tables, sql: str, **args) -> DataFrame:
+    """Run SQL over the named tables with bound parameters (`:name` markers), lazily.
+
+    Values are bound, never pasted into the text, so a kick-off or address
+    cannot change the statement.
+    """
+    register_views(spark, t)
+    return spark.sql(sql, args=args)

@@ -108,3 +108,22 @@ def test_fixtures_csv_round_trip(spark, scratch):
     back = csv_files.read_fixtures_csv(spark, f"{scratch}/fixtures")
     assert back.schema == FIXTURES
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_require_lists_names_missing_files(spark):
+    import pytest
+
+    df = lines_df(spark, [("ips_20250816_1400_UTC.csv", "ip"), ("ips_20250816_1630_UTC.csv", "10.0.0.1")])
+    kept = ip_lists.require_lists(df, ["ips_20250816_1630_UTC.csv"])
+    assert [r.line for r in kept.collect()] == ["10.0.0.1"]
+    with pytest.raises(ValueError, match="ips_20250817_1300_UTC.csv"):
+        ip_lists.require_lists(df, ["ips_20250816_1400_UTC.csv", "ips_20250817_1300_UTC.csv"])
+
+
+def test_parameterized_sql_over_tables(spark, data_dir):
+    from flowsurge.sources.tables import Tables, run_sql
+
+    t = Tables.load(spark, f"{data_dir}/sf0.001")
+    df = run_sql(spark, t, "SELECT count(*) AS n FROM fixtures WHERE season = :season AND type = :type", season="2025-2026", type="PL")
+    expected = t.fixtures.where("season = '2025-2026' AND type = 'PL'").count()
+    assert df.first().n == expected
