@@ -1,37 +1,48 @@
-"""Output ordering without a single global sort task.
-
-A 1-based position over the whole daily traffic in (bf_date, ip, bf_time,
-asn) order is built from prefix sums of counts: days are few, addresses per
-day are counted once per (day, ip), and only the at most 288 x networks rows
-of one address are ordered together.
+"""Exact 1-based positions in a global order, without funnelling rows into one task.
+
+`orderBy` range-partitions and sorts the rows across all tasks. Each row then
+gets `monotonically_increasing_id()`, whose documented layout puts the
+partition index in the upper 31 bits and the record number within the
+partition in the lower 33. After a checkpoint fixes those ids, per-partition
+row counts (one number per task) give each partition's offset, which is
+broadcast back: position = offset + record number + 1.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsurge.session import broadcast_if_small
+_RECORD_BITS = 33
 
 
-def sort_daily_traffic(daily: DataFrame) -> DataFrame:
-    """Add `seq`: position in ascending (bf_date, ip, bf_time, asn) order, starting at 1."""
-    per_ip = daily.groupBy("bf_date", "ip").agg(F.count("*").alias("n_ip"))
-    ip_before = Window.partitionBy("bf_date").orderBy("ip").rowsBetween(Window.unboundedPreceding, -1)
-    per_ip = per_ip.withColumn("ip_offset", F.coalesce(F.sum("n_ip").over(ip_before), F.lit(0)))
-
-    per_day = per_ip.groupBy("bf_date").agg(F.sum("n_ip").alias("n_day"))
-    day_before = Window.orderBy("bf_date").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per day: a single small task.
-    per_day = broadcast_if_small(
-        per_day.withColumn("day_offset", F.coalesce(F.sum("n_day").over(day_before), F.lit(0))).drop("n_day")
-    )
+def global_positions(df: DataFrame, order: list[str | Column], name: str = "pos") -> DataFrame:
+    """Add `name`: the row's 1-based position when `df` is ordered by `order`.
 
-    within = Window.partitionBy("bf_date", "ip").orderBy("bf_time", "asn")
-    return (
-        daily.withColumn("pos", F.row_number().over(within))
-        .join(per_ip.drop("n_ip"), ["bf_date", "ip"], "inner")
-        .join(per_day, "bf_date", "inner")
-        .withColumn("seq", (F.col("day_offset") + F.col("ip_offset") + F.col("pos")).cast("long"))
-        .select(*daily.columns, "seq")
+    Ties in `order` are numbered in an arbitrary but fixed order, so give a
+    total order for a deterministic result. Only one count per sort task
+    reaches the driver (as `RDD.zipWithIndex` does), never the rows.
+    """
+    spark = df.sparkSession
+    cols = df.columns
+    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    located = ids.withColumns(
+        {
+            "_part": F.shiftright("_mid", _RECORD_BITS),
+            "_rec": F.col("_mid").bitwiseAND((1 << _RECORD_BITS) - 1),
+        }
+    )
+    sizes = sorted((r[0], r[1]) for r in located.groupBy("_part").count().collect())
+    offsets, running = [], 0
+    for part, n in sizes:
+        offsets.append((part, running))
+        running += n
+    table = F.broadcast(spark.createDataFrame(offsets, "_part long, _off long"))
+    return located.join(table, "_part", "inner").select(
+        *cols, (F.col("_off") + F.col("_rec") + 1).cast("long").alias(name)
     )
+
+
+def sort_daily_traffic(daily: DataFrame) -> DataFrame:
+    """Add `seq`: position in ascending (bf_date, ip, bf_time, asn) order, starting at 1."""
+    return global_positions(daily, ["bf_date", "ip", "bf_time", "asn"], "seq")

@@ -11,10 +11,11 @@ nested loop over all series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
+from flowsurge.operators.ordering import global_positions
 from flowsurge.operators.series import (
     RISE_LAG_SLOTS,
     SERIES_KEY,
@@ -52,24 +53,17 @@ def rise_count(paired: DataFrame, rise_min: float = RISE_MIN) -> DataFrame:
 def rank_within_kickoff(scores: DataFrame) -> DataFrame:
     """Add `rank`: 1 + rows of the kick-off with a higher score, or the same score and a smaller ip.
 
-    Scores are small integers, so the rows above each score come from a tiny
-    per-kick-off histogram; only ties need ordering by address, one window
-    per (kick-off, score) instead of one per kick-off.
+    Rows get exact positions in (kick-off, score descending, ip) order from a
+    distributed sort; a kick-off's ranks are its positions minus its first
+    one, so no kick-off is ranked in a single task.
     """
-    hist = scores.groupBy("ko_timestamp", "rise_count").agg(F.count("*").alias("n_same"))
-    above_w = Window.partitionBy("ko_timestamp").orderBy(F.col("rise_count").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    # At most 28 scores per kick-off: small by construction.
-    hist = F.broadcast(
-        hist.withColumn("n_higher", F.coalesce(F.sum("n_same").over(above_w), F.lit(0))).drop("n_same")
-    )
-    tie = Window.partitionBy("ko_timestamp", "rise_count").orderBy("ip")
+    pos = global_positions(scores, ["ko_timestamp", F.col("rise_count").desc(), "ip"], "_pos")
+    # One row per kick-off.
+    first = F.broadcast(pos.groupBy("ko_timestamp").agg(F.min("_pos").alias("_first")))
     return (
-        scores.withColumn("tie_pos", F.row_number().over(tie))
-        .join(hist, ["ko_timestamp", "rise_count"], "inner")
-        .withColumn("rank", (F.col("n_higher") + F.col("tie_pos")).cast("int"))
-        .drop("tie_pos", "n_higher")
+        pos.join(first, "ko_timestamp", "inner")
+        .withColumn("rank", (F.col("_pos") - F.col("_first") + 1).cast("int"))
+        .drop("_pos", "_first")
     )
 
 

@@ -94,3 +94,15 @@ def test_input_partitioning_does_not_matter(spark, data_dir, partitions, tmp_pat
     t = Tables.load(spark, f"{data_dir}/sf0.001")
     shuffled = Tables(**{**t.__dict__, "flows": t.flows.repartition(partitions)})
     assert rounded(daily_ip_traffic(shuffled)) == rounded(daily_ip_traffic(t))
+
+
+def test_global_positions_match_a_plain_sort(spark):
+    from pyspark.sql import functions as F
+
+    from flowsurge.operators.ordering import global_positions
+
+    # Keys with many ties on the first column, spread over several tasks.
+    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") % 13).alias("a"), (F.col("id") * 7919 % 5003).alias("b"))
+    got = [(r.a, r.b, r.pos) for r in global_positions(df, ["a", F.col("b").desc()]).collect()]
+    expected = sorted(((r.a, r.b) for r in df.collect()), key=lambda x: (x[0], -x[1]))
+    assert sorted(got, key=lambda x: x[2]) == [(a, b, i) for i, (a, b) in enumerate(expected, 1)]
