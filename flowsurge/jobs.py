@@ -171,7 +171,8 @@ def list_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_day_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days holding flows that have a league kick-off of the season."""
     t = _t(spark, tables_dir)
-    return cal.match_day_gate(cal.flow_days(t.flows), t.fixtures, SEASON)
+    days = cal.flow_days(t.flows, among=cal.kickoff_dates(t.fixtures, SEASON))
+    return cal.match_day_gate(days, t.fixtures, SEASON)
 
 
 # --- daily traffic -----------------------------------------------------------------------

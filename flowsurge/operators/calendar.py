@@ -6,6 +6,8 @@ everything derived from it is broadcast into the flow-side plans.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,11 +96,31 @@ def match_day_gate(days: DataFrame, fixtures: DataFrame, season: str = DEFAULT_S
     return days.select("bf_date").distinct().join(per_day, "bf_date", "inner")
 
 
-def flow_days(flows: DataFrame) -> DataFrame:
-    """Distinct UTC start days of the flows."""
+def flow_days(flows: DataFrame, among: list | None = None) -> DataFrame:
+    """Distinct UTC start days of the flows, optionally only those in `among`.
+
+    With `among`, the days become ranges on `first_switched` that the Parquet
+    scan can use to skip row groups and files of other days.
+    """
+    if among is not None:
+        ranges = [
+            (F.col("first_switched") >= F.lit(f"{d.isoformat()} 00:00:00+00:00").cast("timestamp"))
+            & (F.col("first_switched") < F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00+00:00").cast("timestamp"))
+            for d in sorted(set(among))
+        ]
+        cond = F.lit(False)
+        for r in ranges:
+            cond = cond | r
+        flows = flows.where(cond)
     return flows.select(C.utc_date("first_switched").alias("bf_date")).distinct()
 
 
+def kickoff_dates(fixtures: DataFrame, season: str | None = DEFAULT_SEASON) -> list:
+    """UTC dates of a season's league kick-offs (a few hundred at most)."""
+    rows = league_kickoffs(fixtures, season).select(C.utc_date("ko_timestamp").alias("d")).distinct().collect()
+    return sorted(r.d for r in rows)
+
+
 def sort_by_time(fixtures: DataFrame, season: str = DEFAULT_SEASON) -> DataFrame:
     """One season's league fixtures with `date_rank`: dense rank of date, newest first.
 

@@ -94,7 +94,8 @@ def match_days(flows: DataFrame, fixtures: DataFrame, season: str) -> list[dt.da
     hundred days at most); the list becomes the literal partition filter of
     the daily scan.
     """
-    gate = cal.match_day_gate(cal.flow_days(flows), fixtures, season)
+    candidates = cal.flow_days(flows, among=cal.kickoff_dates(fixtures, season))
+    gate = cal.match_day_gate(candidates, fixtures, season)
     return sorted(r.bf_date for r in gate.select("bf_date").collect())
 
 
