@@ -13,7 +13,6 @@ library default (`flowsurge.operators.calendar.DEFAULT_SEASON`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
 from flowsurge.operators import calendar as cal

@@ -16,8 +16,6 @@ the inbox. After the inbox is drained the table equals a batch
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,9 +25,6 @@ from flowsurge.sources.ip_lists import kickoff_names, parse_ip_lists
 from flowsurge.sources.report_table import replace_kickoffs
 from flowsurge.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
-
 def list_file_stream(spark: SparkSession, inbox: str, archive: str, files_per_batch: int = 100) -> DataFrame:
     """Stream of (file_name, line) from list files landing in `inbox`, oldest first.
 
