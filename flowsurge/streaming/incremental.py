@@ -45,8 +45,9 @@ def list_file_stream(spark: SparkSession, inbox: str, archive: str, files_per_ba
     return raw.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
-def process_batch(spark: SparkSession, t: Tables, batch: DataFrame, batch_id: int, work: str, table: str) -> None:
+def process_batch(t: Tables, batch: DataFrame, batch_id: int, work: str, table: str) -> None:
     """Handle one micro-batch of list lines (see the module description)."""
+    spark = batch.sparkSession
     received = f"{work}/received"
     (
         batch.withColumn("batch_id", F.lit(batch_id))
@@ -92,7 +93,7 @@ def incremental_reports(
     """
     stream = list_file_stream(spark, inbox, archive, files_per_batch)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(spark, t, df, bid, work, table))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(t, df, bid, work, table))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
