@@ -422,3 +422,8 @@ def detection_list_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     slots = daily_plan.kickoff_windows(t.fixtures, SEASON, days)
     suspects = daily_plan.detect_surges(daily_plan.daily_ip_traffic(t, days), slots)
     return daily_plan.detection_list_overlap(suspects, _lists(t), slots)
+
+
+def late_flow_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late flows land: per ingestion day and lag in days, flows and their share."""
+    return fl.late_flow_share(_t(spark, tables_dir).flows)

@@ -7,7 +7,7 @@ shuffled for a lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
@@ -137,3 +137,16 @@ def flow_volumes(flows: DataFrame, flow_scale: DataFrame) -> DataFrame:
     return join_scale(flows, flow_scale).select(
         "first_switched", "in_bytes", "scale", C.bytes_to_gigabits("in_bytes", "scale").alias("gigabits")
     )
+
+
+def late_flow_share(flows: DataFrame) -> DataFrame:
+    """Per ingestion day and lag (ingestion day minus UTC start day): flows and their share of the day.
+
+    Sizes the late-partition allowance of the day and window scans: the
+    share with lag above the allowance is traffic those scans leave out.
+    Partial aggregation keeps the shuffle to one row per (day, lag) per task.
+    """
+    lag = F.datediff(F.col("partition_date"), C.utc_date("first_switched")).alias("lag_days")
+    counts = flows.groupBy("partition_date", lag).agg(F.count("*").alias("n_flows"))
+    day = Window.partitionBy("partition_date")
+    return counts.withColumn("share", F.col("n_flows") / F.sum("n_flows").over(day))
