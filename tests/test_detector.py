@@ -127,3 +127,24 @@ def test_series_of_other_days_never_pair(spark, slots):
         [(DAY + dt.timedelta(days=1), "z", s, 1.0) for s in range(180, 202)], "bf_date date, ip string, slot int, gbps double"
     )
     assert scoring.all_rise_counts(other, series.top_talkers(other), slots).count() == 0
+
+
+def test_kickoffs_of_one_day_are_scored_independently(spark, pivot):
+    # A second, overlapping kick-off the same day changes nothing for the first.
+    both = cal.kickoff_slots(
+        spark.createDataFrame([(KO,), (KO + dt.timedelta(minutes=30),)], "ko_timestamp timestamp")
+    )
+    alone = cal.kickoff_slots(spark.createDataFrame([(KO,)], "ko_timestamp timestamp"))
+    talkers = series.top_talkers(pivot)
+    together = {(r.ko_timestamp, r.ip): r.rise_count for r in scoring.all_rise_counts(pivot, talkers, both).collect()}
+    single = {(r.ko_timestamp, r.ip): r.rise_count for r in scoring.all_rise_counts(pivot, talkers, alone).collect()}
+    assert {k: v for k, v in together.items() if k[0] == KO.replace(tzinfo=None)} == single
+    assert len(together) == 2 * len(single)
+
+
+def test_detector_ignores_input_partitioning(pivot, slots):
+    def flagged(p):
+        ranked = scoring.rank_within_kickoff(scoring.flag_surges(scoring.sparse_rise_count(scoring.sparse_rises(p, slots))))
+        return sorted((r.ip, r.rise_count, r.rank) for r in ranked.collect())
+
+    assert flagged(pivot.repartition(5)) == flagged(pivot.coalesce(1))
