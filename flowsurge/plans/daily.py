@@ -125,8 +125,9 @@ def scheduled_detection(
     write_daily_traffic(daily_ip_traffic(t, days), daily_dir)
     daily = read_daily_traffic(spark, daily_dir)
     slots = kickoff_windows(t.fixtures, season, days)
-    # The flagged set is small and feeds both the lists and the manifest.
-    suspects = detect_surges(daily, slots).checkpoint()
+    # The flagged set feeds both the lists and the manifest; it is read back
+    # from the ranking's checkpoint, not recomputed from the flows.
+    suspects = detect_surges(daily, slots)
     write_ip_lists(suspects, slots, f"{output}/lists")
     counts = suspects.groupBy("ko_timestamp").agg(F.count("*").alias("n_ips"))
     manifest = (

@@ -167,7 +167,7 @@ def flows_to_report(
     daily_dir = f"{output}/daily_traffic"
     write_daily_traffic(daily_ip_traffic(t, days), daily_dir)
     slots = kickoff_windows(t.fixtures, season, days)
-    suspects = detect_surges(read_daily_traffic(spark, daily_dir), slots).checkpoint()
+    suspects = detect_surges(read_daily_traffic(spark, daily_dir), slots)
     write_ip_lists(suspects, slots, f"{output}/lists")
     lists = (
         slots.select("ko_timestamp")
