@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components, saved
@@ -163,14 +163,14 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), key: str =
     copies = saved(sets.join(alike, ["a", "b", "size"]).where("key > same").select("key", "same").distinct(), "copies")
 
     # Candidates: every document with the first one that shares a signature, copies standing for their first.
-    groups = _signed(known, kind, like)
-    least = groups.groupBy("signature").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    near = groups.join(least, "signature").where("key > first").select("key", "first").distinct()
+    sharing = F.min("key").over(Window.partitionBy("signature"))
+    near = _signed(known, kind, like).select("key", sharing.alias("first")).where("key > first").distinct()
     near = near.join(copies, "key", "left").select(F.coalesce("same", "key").alias("key"), "first")
     near = near.join(copies.withColumnRenamed("key", "first"), "first", "left").select("key", F.coalesce("same", "first").alias("first"))
     clusters = connected_components(near).select(F.col("node").alias("key"), F.col("component").alias("first"))
 
-    members = known.join(clusters, "key").dropDuplicates(["key"])
+    # Clusters grow with the documents, so their texts are joined by a shuffle at any size.
+    members = known.join(clusters.hint("merge"), "key").dropDuplicates(["key"])
     firsts = members.where("key = first").select("first", F.col("text").alias("first_text"))
     pairs = members.where("key > first").join(firsts, "first").select("key", "text", "first", "first_text")
     compared = saved(_differences(pairs, kind, like), "differences")
