@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"  # stands for a space in pieces
-REMEMBERED = 300_000  # segmented chunks a task keeps for reuse; it starts afresh beyond
+REMEMBERED = 600_000  # segmented chunks a task keeps for reuse; it starts afresh beyond
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,7 @@ class Segmenter:
         for piece, (i, score) in pieces.scores.items():
             self.automaton.add_word(piece, (len(piece), score, i))
         self.automaton.make_automaton()
+        self.with_piece = {" ", *(piece for piece in pieces.scores if len(piece) == 1 and piece != SPACE)}
         self.rare = min(score for _, score in pieces.scores.values()) - 10  # of a byte piece
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in pieces.scores)
         self.chunks = re.compile(r"(?s).+" if crossing else r" *[^ ]+| +")
@@ -89,6 +90,23 @@ class Segmenter:
 
     def segment(self, chunk: str) -> array:
         """Piece ids with the highest sum of scores; of equal ones, the longer last piece."""
+        if not self.with_piece.issuperset(chunk):
+            return self.segment_with_bytes(chunk)
+        best, back = [0.0] + [-math.inf] * len(chunk), [None] * (len(chunk) + 1)
+        for last, match in self.automaton.iter(chunk.replace(" ", SPACE)):
+            size, score, _ = match
+            score += best[last + 1 - size]
+            if score > best[last + 1]:
+                best[last + 1], back[last + 1] = score, match
+        ids, at = [], len(chunk)
+        while at:
+            size, _, piece = back[at]
+            ids.append(piece)
+            at -= size
+        return array("i", reversed(ids))
+
+    def segment_with_bytes(self, chunk: str) -> array:
+        """`segment` for chunks with characters that have no piece of their own and may need byte pieces."""
         literal = SPACE in chunk  # the mark itself in a text: only bytes can spell it
         best, back = [0.0] + [-math.inf] * len(chunk), [(0, -1)] * (len(chunk) + 1)
         spelled = 0
@@ -141,10 +159,7 @@ def decode_pieces(ids: Column, pieces: Pieces) -> Column:
         spelled = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in pieces.scores.items()}
         spelled |= {i: bytes([b]) for b, i in enumerate(pieces.bytes_)}
         for batch in batches:
-            texts = []
-            for row in batch:
-                found = row.values
-                texts.append(None if found is None else b"".join(map(spelled.__getitem__, found.to_pylist()))[1:].decode())
+            texts = [None if ids is None else b"".join(map(spelled.__getitem__, ids))[1:].decode() for ids in batch.to_pylist()]
             yield pa.array(texts, pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
