@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
-
-
-def saved(table: DataFrame, name: str) -> DataFrame:
-    """`table`, written under the session's checkpoint folder and read back.
-
-    Like a checkpoint it cuts lineage and survives the loss of executors, but the
-    table is computed only once.
-    """
-    path = work_dir(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+from ..session import saved
 
 
 def _with_least(links: DataFrame) -> DataFrame:

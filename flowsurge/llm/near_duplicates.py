@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import connected_components, saved
+from ..session import saved
+from .components import connected_components
 from .words import mix, text_slices, words_of
 
 BAND_GROWTH = 1.5

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import saved
+from ..session import saved
 from .words import SLICE_BYTES, Words, text_slices, words_of
 
 WINDOW = 50
