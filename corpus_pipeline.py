@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsurge.llm.components import saved
 from flowsurge.llm.decontamination import without_test_items
 from flowsurge.llm.near_duplicates import Similarity, similar_groups
 from flowsurge.llm.pieces import encode_pieces
 from flowsurge.llm.quality_classifier import quality_score
 from flowsurge.llm.queries import quality_model, vocabulary
 from flowsurge.llm.secrets import find_secrets, redacted
+from flowsurge.session import saved
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ def minutes(n: int) -> Column:
 
 
 def kickoff_key(ko: str | Column) -> Column:
-    """Compact UTC kick-off label 'yyyyMMdd_HHmm', used for file and partition names."""
+    """Compact UTC kick-off label 'yyyyMMdd_HHmm', used for file names."""
     d = utc_date(ko)
     s = seconds_of_day(ko)
     return F.format_string(
@@ -143,7 +143,7 @@ def list_name(ko: str | Column) -> Column:
 
 # Accepted list file names: ips_YYYYMMDD_HHMM_<zone>.csv with zone UTC, Z or a
 # signed four-digit offset.
-LIST_NAME_PATTERN = r"^ips_([0-9]{8})_([0-9]{4})_(UTC|Z|[+-][0-9]{4})\.csv$"
+LIST_NAME_PATTERN = r"^ips_([0-9]{8})_([0-9]{4})_(UTC|Z|[+-][0-9]{4})\.csv\z"
 
 
 def kickoff_from_name(name: str | Column) -> Column:

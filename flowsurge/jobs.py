@@ -338,7 +338,9 @@ def read_ip_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def season_game_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season and game week of each listed kick-off; fails on none or several."""
     t = _t(spark, tables_dir)
-    return cal.season_game_week(_lists(t).select("ko_timestamp").distinct(), t.fixtures)
+    kickoffs = _lists(t).select("ko_timestamp").distinct()
+    cal.check_game_weeks(kickoffs, t.fixtures)
+    return cal.season_game_week(kickoffs, t.fixtures)
 
 
 def semi_ip_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,6 +393,7 @@ def match_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match report of every listed kick-off."""
     t = _t(spark, tables_dir)
     lists = _lists(t)
+    cal.check_game_weeks(lists, t.fixtures)
     return report_plan.match_traffic_report(report_plan.window_ip_traffic(t, lists), lists, t.fixtures)
 
 
@@ -427,3 +430,11 @@ def detection_list_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_flow_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late flows land: per ingestion day and lag in days, flows and their share."""
     return fl.late_flow_share(_t(spark, tables_dir).flows)
+
+
+def detection_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the detector against uploaded lists, per pair of thresholds."""
+    t = _t(spark, tables_dir)
+    days = daily_plan.match_days(t.flows, t.fixtures, SEASON)
+    slots = daily_plan.kickoff_windows(t.fixtures, SEASON, days)
+    return daily_plan.detection_backtest(daily_plan.daily_ip_traffic(t, days), slots, _lists(t))

@@ -179,7 +179,7 @@ def season_game_week(kickoffs: DataFrame, fixtures: DataFrame) -> DataFrame:
 
 def check_game_weeks(kickoffs: DataFrame, fixtures: DataFrame) -> None:
     """Raise ValueError naming the kick-offs that have no or several season/game-week pairs."""
-    bad = game_weeks(kickoffs, fixtures).where(F.col("n_pairs") != 1).limit(20).collect()
+    bad = game_weeks(kickoffs, fixtures).where(F.col("n_pairs") != 1).collect()
     if bad:
         names = ", ".join(f"{r.ko_timestamp} ({r.n_pairs} pairs)" for r in bad)
         raise ValueError(f"kick-offs without a single season and game week: {names}")

@@ -8,7 +8,7 @@ at most 40 buckets, so no group can skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
@@ -126,32 +126,45 @@ def assemble_report(window_traffic: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def distinct_report_rows(report: DataFrame) -> DataFrame:
-    """Report rows with exact repeats (a kick-off loaded twice) counted once."""
-    return report.dropDuplicates()
+    """One row per kick-off, address and bucket: a kick-off loaded twice counts once.
+
+    Sums of the same flows can differ in their last digits from run to run, so whole rows are not compared.
+    """
+    return report.dropDuplicates(["ko_timestamp", "ip", "timestamp"])
 
 
 def report_summary(report: DataFrame) -> DataFrame:
     """Per kick-off: addresses, buckets, total and excess volume, peak total and excess rate, VPN addresses.
 
-    Peaks are over buckets of the summed rates of all reported addresses. A
-    window per (kick-off, bucket) holds one row per reported address, so it
-    stays small; NULL keys form their own groups.
+    Peaks are over buckets of the summed rates of all reported addresses. Both are
+    summed before the peak is taken, so no task holds a kick-off's addresses; NULL keys form their own groups.
     """
     rows = distinct_report_rows(report)
     key = ["season", "game_week", "ko_timestamp"]
-    bucket = Window.partitionBy(*key, "timestamp")
-    with_bucket = rows.withColumns(
-        {"bucket_gbps": F.sum("gbps").over(bucket), "bucket_piracy_gbps": F.sum("piracy_gbps").over(bucket)}
+    totals = ["gigabits", "piracy_gigabits"]
+    per_bucket = rows.groupBy(*key, "timestamp").agg(
+        F.count("*").alias("n_rows"), *(F.sum(c).alias(c) for c in (*totals, "gbps", "piracy_gbps"))
+    )
+    volumes = per_bucket.groupBy(*key).agg(
+        F.sum("n_rows").alias("n_rows"),
+        *(F.sum(c).alias(c) for c in totals),
+        F.max("gbps").alias("peak_gbps"),
+        F.max("piracy_gbps").alias("peak_piracy_gbps"),
     )
-    return with_bucket.groupBy(*key).agg(
+    addresses = rows.groupBy(*key).agg(
         F.count_distinct("ip").alias("n_addresses"),
-        F.count("*").alias("n_rows"),
-        F.sum("gigabits").alias("gigabits"),
-        F.sum("piracy_gigabits").alias("piracy_gigabits"),
-        F.max("bucket_gbps").alias("peak_gbps"),
-        F.max("bucket_piracy_gbps").alias("peak_piracy_gbps"),
         F.count_distinct(F.when(F.col("vpn"), F.col("ip"))).alias("n_vpn_addresses"),
     )
+    same = [volumes[c].eqNullSafe(addresses[c]) for c in key]
+    return volumes.join(addresses, same).select(
+        *(volumes[c] for c in key),
+        "n_addresses",
+        "n_rows",
+        *totals,
+        "peak_gbps",
+        "peak_piracy_gbps",
+        "n_vpn_addresses",
+    )
 
 
 def network_summary(report: DataFrame) -> DataFrame:

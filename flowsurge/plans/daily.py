@@ -10,7 +10,7 @@ one ranked address list per kick-off.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from flowsurge.operators import calendar as cal
 from flowsurge.operators.rates import attach_daily_total, bucket_rates, heavy_senders, watched_daily_flows
 from flowsurge.operators.scoring import flag_surges, rank_within_kickoff, sparse_rise_count, sparse_rises
 from flowsurge.operators.series import traffic_pivot
-from flowsurge.session import broadcast_if_small
+from flowsurge.session import broadcast_if_small, saved
 from flowsurge.sources.ip_lists import write_ip_lists
 from flowsurge.sources.scans import scan_flows_day
 from flowsurge.sources.tables import DAILY_TRAFFIC, Tables
@@ -52,14 +52,24 @@ def daily_ip_traffic(
     return heavy_senders(attach_daily_total(rates))
 
 
-def write_daily_traffic(daily: DataFrame, folder: str) -> None:
-    """Write daily traffic with one partition per day; rerunning a day replaces only that day."""
+def write_daily_traffic(daily: DataFrame, folder: str, days: Iterable[dt.date] = ()) -> None:
+    """Write daily traffic with one partition per day; rerunning a day replaces only that day.
+
+    `days` are the days that were processed: one without heavy senders is left empty.
+    """
+    spark = daily.sparkSession
+    rows = saved(daily, "daily-traffic")  # read twice below
     (
-        daily.write.mode("overwrite")
+        rows.hint("rebalance", "bf_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bf_date")
         .parquet(folder)
     )
+    found = {r.bf_date for r in rows.select("bf_date").distinct().collect()}
+    empty = spark.createDataFrame([], DAILY_TRAFFIC).drop("bf_date")
+    for day in sorted(set(days) - found):
+        empty.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/bf_date={day.isoformat()}")
 
 
 def read_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,15 +98,16 @@ def detect_surges(daily: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def match_days(flows: DataFrame, fixtures: DataFrame, season: str) -> list[dt.date]:
-    """Days of the flow span that hold a league kick-off of the season.
+    """Days with a league kick-off of the season, from the first to the last day of the flows.
 
-    One row per day comes back to the driver (a span of a season is a few
-    hundred days at most); the list becomes the literal partition filter of
-    the daily scan.
+    A match day without flows counts: its kick-offs get an empty list. One row per
+    day comes back to the driver; the list becomes the literal partition filter of the daily scan.
     """
-    candidates = cal.flow_days(flows, among=cal.kickoff_dates(fixtures, season))
-    gate = cal.match_day_gate(candidates, fixtures, season)
-    return sorted(r.bf_date for r in gate.select("bf_date").collect())
+    day = C.utc_date("first_switched")
+    span = flows.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    if span["first"] is None:
+        return []
+    return [d for d in cal.kickoff_dates(fixtures, season) if span["first"] <= d <= span["last"]]
 
 
 def scheduled_detection(
@@ -122,7 +133,7 @@ def scheduled_detection(
         )
         days = sorted(r.bf_date for r in gate.select("bf_date").collect())
     daily_dir = f"{output}/daily_traffic"
-    write_daily_traffic(daily_ip_traffic(t, days), daily_dir)
+    write_daily_traffic(daily_ip_traffic(t, days), daily_dir, days)
     daily = read_daily_traffic(spark, daily_dir)
     slots = kickoff_windows(t.fixtures, season, days)
     # The flagged set feeds both the lists and the manifest; it is read back
@@ -162,3 +173,49 @@ def detection_list_overlap(suspects: DataFrame, lists: DataFrame, kickoffs: Data
         "ko_timestamp",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("n_flagged", "n_listed", "n_both")],
     )
+
+
+def detection_backtest(
+    daily: DataFrame,
+    slots: DataFrame,
+    lists: DataFrame,
+    rise_mins: Sequence[float] = (0.05, 0.1, 0.15, 0.2),
+    count_mins: Sequence[int] = (5, 8, 10, 12, 15),
+) -> DataFrame:
+    """How well each pair of thresholds finds the listed addresses, over the kick-offs that have a list.
+
+    Returns rise_min, count_min, kickoffs, flagged, listed, hits, precision and recall, a row per
+    pair. `lists` are (ko_timestamp, ip) pairs, ip NULL for an empty list. Rises are built once;
+    each address and kick-off then has one count per `rise_min`.
+    """
+    scored = slots.join(lists.select("ko_timestamp").distinct(), "ko_timestamp", "left_semi")
+    rises = sparse_rises(traffic_pivot(daily.join(scored.select("bf_date").distinct(), "bf_date", "left_semi")), scored)
+    counts = rises.groupBy("ko_timestamp", "ip").agg(
+        F.array(*(F.count_if(C.above("rise", rise_min)) for rise_min in rise_mins)).alias("counts")
+    )
+    listed = lists.join(scored.select("ko_timestamp"), "ko_timestamp", "left_semi").where("ip IS NOT NULL")
+    both = counts.join(listed.select("ko_timestamp", "ip").distinct().withColumn("listed", F.lit(True)), ["ko_timestamp", "ip"], "full")
+    settings = []
+    for i, rise_min in enumerate(rise_mins):
+        for count_min in count_mins:
+            flagged = F.get("counts", F.lit(i)) > count_min
+            settings.append(
+                F.struct(
+                    F.lit(float(rise_min)).alias("rise_min"),
+                    F.lit(count_min).alias("count_min"),
+                    F.count_if(flagged).alias("flagged"),
+                    F.count_if(flagged & F.col("listed")).alias("hits"),
+                )
+            )
+    totals = both.agg(F.count_if("listed").alias("listed"), F.array(*settings).alias("settings"))
+    rows = totals.crossJoin(scored.agg(F.count_distinct("ko_timestamp").alias("kickoffs")))  # one row each
+    return rows.select("kickoffs", "listed", F.explode("settings").alias("s")).select(
+        "s.rise_min",
+        "s.count_min",
+        "kickoffs",
+        "s.flagged",
+        "listed",
+        "s.hits",
+        F.try_divide("s.hits", "s.flagged").alias("precision"),
+        F.try_divide("s.hits", "listed").alias("recall"),
+    )

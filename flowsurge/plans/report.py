@@ -165,7 +165,7 @@ def flows_to_report(
     """
     days = match_days(t.flows, t.fixtures, season)
     daily_dir = f"{output}/daily_traffic"
-    write_daily_traffic(daily_ip_traffic(t, days), daily_dir)
+    write_daily_traffic(daily_ip_traffic(t, days), daily_dir, days)
     slots = kickoff_windows(t.fixtures, season, days)
     suspects = detect_surges(read_daily_traffic(spark, daily_dir), slots)
     write_ip_lists(suspects, slots, f"{output}/lists")

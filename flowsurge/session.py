@@ -3,43 +3,31 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension sides with at most this many rows are broadcast; larger ones are
+# Sides that the optimizer bounds to this many bytes are broadcast; larger ones are
 # left to a shuffle join that adaptive execution may still convert.
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 << 20
 
-# Row counts already measured, by (plan, input files, limit). A table that is
-# rewritten gets new files and so a new key; the stream, which rebuilds the
-# same lookups every micro-batch, counts each lookup once.
-_counted: dict[tuple, int] = {}
-_lock = threading.Lock()
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark `df` for broadcast if the optimizer's size estimate is at most `max_bytes`.
 
-def _count_upto(df: DataFrame, limit: int) -> int:
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
-    with _lock:
-        if key in _counted:
-            return _counted[key]
-    n = df.limit(limit).count()
-    with _lock:
-        _counted[key] = n
-    return n
-
+    The estimate comes from the sizes of the files as they are now. It runs no
+    job, and joins and filters only make it larger than the result.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if size <= max_bytes else df
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking that it has at most `max_rows` rows.
 
-    The check reads at most `max_rows + 1` rows, so it stays cheap even when
-    the side turns out to be large; in that case the plain DataFrame is
-    returned and Spark picks a shuffle join.
-    """
-    n = _count_upto(df, max_rows + 1)
-    return F.broadcast(df) if n <= max_rows else df
+def saved(table: DataFrame, name: str) -> DataFrame:
+    """`table`, written under the session's checkpoint folder and read back: computed once, and safe from lost executors."""
+    path = work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

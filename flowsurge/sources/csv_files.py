@@ -8,6 +8,8 @@ any session time zone; text is kept exactly as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from flowsurge.operators.ordering import sort_daily_traffic
 from flowsurge.operators.rates import heavy_senders
@@ -16,6 +18,9 @@ from flowsurge.sources.tables import DAILY_TRAFFIC, FIXTURES
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
 
+# Stands for empty text, which would otherwise be read back as NULL.
+EMPTY = "\u2205"
+
 _COMMON = {
     "header": "true",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -23,19 +28,21 @@ _COMMON = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "emptyValue": EMPTY,
 }
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as one UTF-8 CSV file with a header; NULL becomes an empty field.
-
-    For small exchange tables (a fixture calendar, a day of traffic).
-    """
-    df.coalesce(1).write.mode("overwrite").options(**_COMMON).csv(path)
+    """Write `df` as UTF-8 CSV files with a header; NULL becomes an empty field, empty text a mark."""
+    df.write.mode("overwrite").options(**_COMMON).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**_COMMON, mode="FAILFAST").csv(path)
+    """Read such files. Text may hold line breaks, so each file is read by one task."""
+    rows = spark.read.schema(schema).options(**_COMMON, mode="FAILFAST", multiLine="true").csv(path)
+    texts = [f.name for f in schema.fields if f.dataType == StringType()]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def read_fixtures_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,10 @@
 Reading: a folder of uploaded lists becomes (file_name, line) rows, then
 (ko_timestamp, ip) pairs, with the kick-off taken from each file's zoned name.
 
-Writing: every kick-off's list is written in one job, each into its own
-partition folder `list_name=<ips_YYYYMMDD_HHMM_UTC.csv>` holding a single
-file whose first line is the header `ip`, followed by the addresses in rank
-order. Because the header is itself a row of the list, a kick-off without
-suspects still gets its (header-only) file.
+Writing: every kick-off's list is one file named `ips_YYYYMMDD_HHMM_UTC.csv`, whose
+first line is the header `ip`, followed by the addresses in rank order. Because the
+header is itself a row of the list, a kick-off without suspects still gets its
+(header-only) file. Written files can be read back as uploaded ones.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
+from flowsurge.sources.files import write_named_files
 
 log = logging.getLogger(__name__)
 
@@ -66,25 +66,17 @@ def parse_ip_lists(lines: DataFrame) -> DataFrame:
     return kickoffs.join(entries, "ko_timestamp", "left")
 
 
-def warn_rejected(lines: DataFrame, limit: int = 20) -> list[str]:
-    """Log and return (up to `limit`) names of list files that were rejected."""
-    names = [r.file_name for r in rejected_files(lines).limit(limit).collect()]
+def warn_rejected(lines: DataFrame) -> list[str]:
+    """Log and return the names of all list files that were rejected."""
+    names = [r.file_name for r in rejected_files(lines).collect()]
     if names:
-        log.warning("ignoring address lists without a zoned kick-off in their name: %s", ", ".join(names))
+        log.warning("ignoring %d address lists without a zoned kick-off in their name: %s", len(names), ", ".join(names))
     return names
 
 
 def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every list file under `folder` as (file_name, line).
-
-    Works for uploaded files named `ips_…csv` directly in the folder and for
-    lists written by `write_ip_lists`, whose name is the partition folder.
-    """
-    raw = spark.read.option("recursiveFileLookup", "false").text(folder)
-    name = F.col("_metadata.file_name")
-    if "list_name" in raw.columns:
-        name = F.coalesce(F.col("list_name"), name)
-    return raw.select(name.alias("file_name"), F.col("value").alias("line"))
+    """Lines of every list file in `folder` as (file_name, line)."""
+    return spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def list_lines(suspects: DataFrame, kickoffs: DataFrame) -> DataFrame:
@@ -102,23 +94,8 @@ def list_lines(suspects: DataFrame, kickoffs: DataFrame) -> DataFrame:
 
 
 def write_ip_lists(suspects: DataFrame, kickoffs: DataFrame, folder: str) -> None:
-    """Write one list per kick-off under `folder`, replacing only those kick-offs' earlier lists.
-
-    Each list is a single file: rows are hash-partitioned by list name (a
-    list is at most a few thousand addresses) and sorted by position inside
-    the task, which is the order the file writer keeps.
-    """
-    lines = list_lines(suspects, kickoffs)
-    (
-        lines.repartition("list_name")
-        .sortWithinPartitions("list_name", "position")
-        .select("list_name", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("encoding", "UTF-8")
-        .partitionBy("list_name")
-        .text(folder)
-    )
+    """Write one list file per kick-off into `folder`, replacing only those kick-offs' earlier lists."""
+    write_named_files(list_lines(suspects, kickoffs).withColumnRenamed("list_name", "file_name"), folder)
 
 
 def read_back_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,8 +104,8 @@ def read_back_lists(spark: SparkSession, folder: str) -> DataFrame:
     Lines are numbered in file order: each small file is read by one task in
     order, so a monotonically increasing id orders them.
     """
-    raw = spark.read.text(folder).select(
-        "list_name", F.col("value").alias("ip"), F.monotonically_increasing_id().alias("seq")
+    raw = read_list_files(spark, folder).select(
+        F.col("file_name").alias("list_name"), F.col("line").alias("ip"), F.monotonically_increasing_id().alias("seq")
     )
     w = Window.partitionBy("list_name").orderBy("seq")
     numbered = raw.withColumn("position", (F.row_number().over(w) - 1).cast("int"))

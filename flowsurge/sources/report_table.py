@@ -1,6 +1,7 @@
 """The match report table: Parquet partitioned by kick-off.
 
-Each kick-off's rows live in their own partition folder `ko_key=yyyyMMdd_HHmm`.
+Each kick-off's rows live in their own partition folder `ko_key=<microseconds
+since 1970>`, so kick-offs within one minute stay apart.
 Replacing a kick-off is a partition overwrite, so a rerun replaces its own
 rows instead of adding to them, and other kick-offs are never read or
 rewritten. Parquet has no row-level delete; clearing a kick-off overwrites
@@ -11,10 +12,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from flowsurge.functions import columns as C
+from flowsurge.session import saved
 from flowsurge.sources.tables import MATCH_REPORT, REPORT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -23,8 +25,12 @@ PARTITION = "ko_key"
 STORED = StructType([*MATCH_REPORT.fields, StructField(PARTITION, StringType())])
 
 
+def _key() -> Column:
+    return F.unix_micros("ko_timestamp").cast("string")
+
+
 def with_partition_key(report: DataFrame) -> DataFrame:
-    return report.select(*REPORT_COLUMNS).withColumn(PARTITION, C.kickoff_key("ko_timestamp"))
+    return report.select(*REPORT_COLUMNS).withColumn(PARTITION, _key())
 
 
 def create_report_table(rows: DataFrame, table: str) -> None:
@@ -49,7 +55,7 @@ def clear_kickoffs(spark: SparkSession, kickoffs: DataFrame, table: str) -> list
     their keys are collected. Returns the cleared keys.
     """
     keys = sorted(
-        r[0] for r in kickoffs.select(C.kickoff_key("ko_timestamp").alias("k")).distinct().collect() if r[0]
+        r[0] for r in kickoffs.select(_key().alias("k")).distinct().collect() if r[0]
     )
     empty = spark.createDataFrame([], MATCH_REPORT)
     for key in keys:
@@ -71,6 +77,7 @@ def replace_kickoffs(spark: SparkSession, report: DataFrame, kickoffs: DataFrame
     traffic) are cleared. Rows of all other kick-offs stay as they are, and
     running it again with the same inputs leaves the same table.
     """
+    report = saved(report, "report")  # read twice below
     (
         with_partition_key(report)
         .write.mode("overwrite")

@@ -9,46 +9,53 @@ A file-source stream watches an inbox of list files. Each micro-batch
    received so far for it, and replaces those kick-offs in the report table.
 
 The checkpoint records committed files, so a restart only reads files that
-were not committed; processed files are moved to an archive folder apart from
-the inbox. After the inbox is drained the table equals a batch
+were not committed. Files of committed batches are moved to an archive folder apart
+from the inbox. After the inbox is drained the table equals a batch
 `load_match_report` over the same files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsurge.plans.report import build_reports
+from flowsurge.sources.files import move_files
 from flowsurge.sources.ip_lists import kickoff_names, parse_ip_lists
 from flowsurge.sources.report_table import replace_kickoffs
 from flowsurge.sources.tables import Tables
 
-def list_file_stream(spark: SparkSession, inbox: str, archive: str, files_per_batch: int = 100) -> DataFrame:
-    """Stream of (file_name, line) from list files landing in `inbox`, oldest first.
+RECEIVED = "file_name STRING, path STRING, line STRING, batch_id INT"
 
-    Files are archived to `archive` once committed. Uploaded files sit
-    directly in the inbox; lists written by `write_ip_lists` sit in
-    `list_name=<name>` folders, whose name is used instead.
-    """
-    raw = (
+def list_file_stream(spark: SparkSession, inbox: str, files_per_batch: int = 100) -> DataFrame:
+    """Stream of (file_name, path, line) from list files landing in `inbox`, oldest first, whatever their age."""
+    return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("cleanSource", "archive")
-        .option("sourceArchiveDir", archive)
+        .option("maxFileAge", "36500d")
         .load(inbox)
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     )
-    name = F.col("_metadata.file_name")
-    if "list_name" in raw.columns:
-        name = F.coalesce(F.col("list_name"), name)
-    return raw.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
-def process_batch(t: Tables, batch: DataFrame, batch_id: int, work: str, table: str) -> None:
+def archive_batch(spark: SparkSession, batch_id: int, work: str, archive: str) -> None:
+    """Move the files of a committed batch to the archive; those moved before are skipped."""
+    received = spark.read.schema(RECEIVED).parquet(f"{work}/received").where(F.col("batch_id") == batch_id)
+    rows = received.select("path", "file_name").distinct().collect()
+    move_files(spark, [(unquote(r.path), f"{archive.rstrip('/')}/{r.file_name}") for r in rows])
+
+
+def process_batch(t: Tables, batch: DataFrame, batch_id: int, work: str, archive: str, table: str) -> None:
     """Handle one micro-batch of list lines (see the module description)."""
     spark = batch.sparkSession
     received = f"{work}/received"
+    if batch_id > 0:
+        archive_batch(spark, batch_id - 1, work, archive)  # it is committed once this one runs
     (
         batch.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -77,7 +84,7 @@ def process_batch(t: Tables, batch: DataFrame, batch_id: int, work: str, table:
 
 def incremental_reports(
     spark: SparkSession,
-    t: Tables,
+    tables: Callable[[], Tables],
     inbox: str,
     archive: str,
     checkpoint: str,
@@ -88,13 +95,27 @@ def incremental_reports(
 ) -> StreamingQuery:
     """Start the stream; with `available_now` it drains the inbox and stops.
 
+    `tables` is called for every batch, so that flows which arrive meanwhile are seen.
     `checkpoint` keeps the committed files, `work` the received lines and
     side outputs, `table` is the report table to update.
     """
-    stream = list_file_stream(spark, inbox, archive, files_per_batch)
+    stream = list_file_stream(spark, inbox, files_per_batch)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(t, df, bid, work, table))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(tables(), df, bid, work, archive, table))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def drain_inbox(
+    spark: SparkSession, tables: Callable[[], Tables], inbox: str, archive: str, checkpoint: str, work: str, table: str
+) -> None:
+    """Process every waiting file, then stop and archive what the last batch committed."""
+    incremental_reports(spark, tables, inbox, archive, checkpoint, work, table).awaitTermination()
+    try:
+        last = spark.read.schema(RECEIVED).parquet(f"{work}/received").agg(F.max("batch_id")).first()[0]
+    except AnalysisException:  # no file has ever arrived
+        return
+    if last is not None:
+        archive_batch(spark, last, work, archive)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -55,8 +56,12 @@ def test_write_lists_round_trip_and_overwrite(spark, scratch):
         ("ips_20250816_1400_UTC.csv", 2, "10.0.0.10"),
         ("ips_20250816_1400_UTC.csv", 3, "10.0.0.1"),
     ]
-    raw = spark.read.text(folder)
-    headers = {r.list_name: r.n for r in raw.groupBy("list_name").agg(F.count("*").alias("n")).collect()}
+    assert sorted(f for f in os.listdir(folder) if f[0] != ".") == ["ips_20250816_1400_UTC.csv", "ips_20250816_1630_UTC.csv"]
+
+    def line_counts():
+        return {r.file_name: r["count"] for r in ip_lists.read_list_files(spark, folder).groupBy("file_name").count().collect()}
+
+    headers = line_counts()
     assert headers == {"ips_20250816_1400_UTC.csv": 4, "ips_20250816_1630_UTC.csv": 1}
     # The written lists read back as uploaded lists would.
     parsed = ip_lists.parse_ip_lists(ip_lists.read_list_files(spark, folder))
@@ -64,7 +69,7 @@ def test_write_lists_round_trip_and_overwrite(spark, scratch):
     # Rewriting one kick-off replaces its list and leaves the other alone.
     first = kos.where(F.hour("ko_timestamp") == 14)
     ip_lists.write_ip_lists(suspects.limit(0), first, folder)
-    headers = {r.list_name: r.n for r in spark.read.text(folder).groupBy("list_name").agg(F.count("*").alias("n")).collect()}
+    headers = line_counts()
     assert headers == {"ips_20250816_1400_UTC.csv": 1, "ips_20250816_1630_UTC.csv": 1}
 
 
@@ -102,6 +107,7 @@ def test_fixtures_csv_round_trip(spark, scratch):
         (1, "2025-2026", 1, "PL", dt.datetime(2025, 8, 16, 14, 0, tzinfo=UTC), dt.date(2025, 8, 16), "14:00:00", "Home ", " Away"),
         (1, "2025-2026", 1, "PL", dt.datetime(2025, 8, 16, 14, 0, tzinfo=UTC), dt.date(2025, 8, 16), "14:00:00", "Home ", " Away"),
         (2, "2025-2026", 3, "PL", None, None, None, "Nowhere", "Élan"),
+        (3, "2025-2026", 3, "PL", None, None, "", 'two\nlines, "quoted"', "back\\slash"),
     ]
     df = spark.createDataFrame(rows, FIXTURES)
     csv_files.write_csv(df, f"{scratch}/fixtures")
@@ -127,3 +133,17 @@ def test_parameterized_sql_over_tables(spark, data_dir):
     df = run_sql(spark, t, "SELECT count(*) AS n FROM fixtures WHERE season = :season AND type = :type", season="2025-2026", type="PL")
     expected = t.fixtures.where("season = '2025-2026' AND type = 'PL'").count()
     assert df.first().n == expected
+
+
+def test_kickoffs_in_one_minute_stay_apart(spark, scratch):
+    first = dt.datetime(2025, 8, 16, 14, 0, tzinfo=UTC)
+    second = dt.datetime(2025, 8, 16, 14, 0, 30, tzinfo=UTC)
+    table = f"{scratch}/report"
+    report_table.create_report_table(report_rows(spark, first, ["a"]).unionByName(report_rows(spark, second, ["b"])), table)
+    report_table.delete_by_kickoff(spark, spark.createDataFrame([(first,)], "ko_timestamp timestamp"), table)
+    assert [r.ip for r in report_table.read_report_table(spark, table).collect()] == ["b"]
+
+
+def test_every_rejected_name_is_reported(spark):
+    rows = [(f"list_{i}.csv", "ip") for i in range(25)] + [("ips_20250816_1400_UTC.csv\n", "ip")]
+    assert len(ip_lists.warn_rejected(lines_df(spark, rows))) == 26

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowsurge.functions import columns as C
 from flowsurge.operators import calendar as cal
 from flowsurge.plans.daily import scheduled_detection
+from flowsurge.sources.ip_lists import read_list_files
 from flowsurge.sources.tables import Tables
 
 
@@ -28,9 +29,9 @@ def test_match_day_publishes_every_kickoff(spark, data_dir, scratch):
     expected = {r.n for r in kos.select(C.list_name("ko_timestamp").alias("n")).collect()}
     rows = {r.list_name: r.n_ips for r in manifest.collect()}
     assert set(rows) == expected and len(expected) >= 2
-    lines = spark.read.text(f"{scratch}/out/lists")
-    per_file = {r.list_name: r.n for r in lines.groupBy("list_name").agg(F.count("*").alias("n")).collect()}
-    headers = {r.list_name for r in lines.where(F.col("value") == "ip").collect()}
+    lines = read_list_files(spark, f"{scratch}/out/lists")
+    per_file = {r.file_name: r.n for r in lines.groupBy("file_name").agg(F.count("*").alias("n")).collect()}
+    headers = {r.file_name for r in lines.where(F.col("line") == "ip").collect()}
     assert set(per_file) == expected and headers == expected
     for name, n_ips in rows.items():
         assert per_file[name] == n_ips + 1  # header line plus one line per address

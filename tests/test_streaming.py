@@ -11,7 +11,7 @@ from flowsurge.plans.report import load_match_report
 from flowsurge.sources.ip_lists import kickoff_names
 from flowsurge.sources.report_table import create_report_table, read_report_table
 from flowsurge.sources.tables import Tables
-from flowsurge.streaming.incremental import incremental_reports
+from flowsurge.streaming.incremental import drain_inbox, incremental_reports
 
 
 def rows(df):
@@ -44,7 +44,7 @@ def test_stream_matches_batch_and_resumes(spark, data_dir, scratch):
 
     def run():
         q = incremental_reports(
-            spark, t, inbox, archive, f"{scratch}/checkpoint", f"{scratch}/work", table, files_per_batch=1
+            spark, lambda: t, inbox, archive, f"{scratch}/checkpoint", f"{scratch}/work", table, files_per_batch=1
         )
         q.awaitTermination()
         return q
@@ -68,3 +68,17 @@ def test_stream_matches_batch_and_resumes(spark, data_dir, scratch):
     assert [r for r in after if r[8] != later_ko] == [r for r in streamed if r[8] != later_ko]
     batch_lines = t.ip_list_lines.where(F.col("file_name").isin(first + [later]))
     assert after == rows(load_match_report(spark, t, batch_lines, batch_table))
+
+
+def test_old_lists_are_read_after_a_restart_and_all_are_archived(spark, data_dir, scratch):
+    t = Tables.load(spark, f"{data_dir}/sf0.001")
+    inbox, archive, table = f"{scratch}/inbox", f"{scratch}/archive", f"{scratch}/table"
+    os.makedirs(inbox)
+    create_report_table(t.match_ip_traffic, table)
+    names = sorted(r.file_name for r in kickoff_names(t.ip_list_lines).where("valid").collect())[:2]
+    for name, age_days in zip(names, (0, 30)):
+        drop_file(inbox, name, ["ip", "203.0.113.1"], time.time() - age_days * 86400)
+        drain_inbox(spark, lambda: t, inbox, archive, f"{scratch}/checkpoint", f"{scratch}/work", table)
+    assert not [f for f in os.listdir(inbox) if f[0] != "."]
+    assert sorted(f for f in os.listdir(archive) if f[0] != ".") == names
+    assert {r.file_name for r in spark.read.parquet(f"{scratch}/work/received").collect()} == set(names)
