@@ -125,12 +125,17 @@ def assemble_report(window_traffic: DataFrame, weeks: DataFrame) -> DataFrame:
     )
 
 
+ONE_ROW = ["ko_timestamp", "ip", "timestamp"]
+OTHER_COLUMNS = ["gigabits", "piracy_gigabits", "gbps", "piracy_gbps", "season", "game_week", *ATTRIBUTES]
+
+
 def distinct_report_rows(report: DataFrame) -> DataFrame:
-    """One row per kick-off, address and bucket: a kick-off loaded twice counts once.
+    """One row per kick-off, address and bucket, that of the largest volume: a kick-off loaded twice counts once.
 
     Sums of the same flows can differ in their last digits from run to run, so whole rows are not compared.
     """
-    return report.dropDuplicates(["ko_timestamp", "ip", "timestamp"])
+    largest = F.max(F.struct(*OTHER_COLUMNS)).alias("largest")  # NULL counts as least
+    return report.groupBy(*ONE_ROW).agg(largest).select(*ONE_ROW, "largest.*")
 
 
 def report_summary(report: DataFrame) -> DataFrame:
