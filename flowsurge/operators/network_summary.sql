@@ -7,7 +7,7 @@ report_rows AS (
     ORDER BY ko_timestamp, ip, timestamp,
              gigabits DESC NULLS LAST, piracy_gigabits DESC NULLS LAST, gbps DESC NULLS LAST,
              piracy_gbps DESC NULLS LAST, season DESC NULLS LAST, game_week DESC NULLS LAST,
-             asn DESC NULLS LAST, as_name DESC NULLS LAST, analyse DESC NULLS LAST,
+             asn DESC NULLS LAST, as_name DESC NULLS LAST, "analyse" DESC NULLS LAST,
              vpn DESC NULLS LAST, vpn_name DESC NULLS LAST
 )
 SELECT season, asn, MAX(as_name) AS as_name,
