@@ -32,7 +32,7 @@ def token_count(text: Column, ranks: dict[bytes, int]) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            yield pa.array([len(encoding.encode_to_numpy(x, disallowed_special=())) if x else 0 for x in batch.to_pylist()], pa.int64())
+            yield pa.array([len(encoding.encode_ordinary(x)) if x else 0 for x in batch.to_pylist()], pa.int64())
 
     return F.arrow_udf(count, "long")(text)
 
