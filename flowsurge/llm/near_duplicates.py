@@ -1,9 +1,11 @@
 """N-gram Jaccard join: groups of documents linked by very similar shingle sets.
 
-Candidates come from PartEnum signatures. Sets of a size band that are similar
-enough differ in at most `k` shingles. The shingles' domain is split into parts so that
-one part at least has one difference or none, and each part into three cells, of
-which two then agree: a signature for every pair of cells is sure to be shared.
+Candidates come from PartEnum signatures. The shingles' domain is halved again and again.
+If two sets are similar, then in one half at least their shares are as similar, and
+not empty, as a ratio of sums is never above all of its terms' ratios. So the halving follows
+each set until its share is in the lowest size band, where similar shares differ by one shingle at most.
+Such a share is split into three cells, of which two then agree: a signature for every
+pair of cells is sure to be shared.
 
 Documents that share signatures form a cluster, and each is compared with the
 cluster's first document only. What is left to decide follows from those
@@ -26,7 +28,9 @@ from ..session import saved
 from .components import connected_components
 from .words import mix, text_slices, words_of
 
-BAND_GROWTH = 1.5
+CELLS = 3
+# Cells with fewer shingles than this say too little; the share's shingles are left out one by one instead.
+LEAST_COVERED = 2
 
 
 @dataclass(frozen=True)
@@ -36,16 +40,18 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
+    def __post_init__(self) -> None:
+        if not 50 <= self.percent < 100:
+            raise ValueError("percent must be from 50 to 99")
+
     def most_differences(self, size: int | np.ndarray) -> int | np.ndarray:
         """Most shingles by which a set of that size can differ from a similar one that is not smaller."""
         return size * (100 - self.percent) // self.percent
 
-    def band_tops(self, largest: int) -> np.ndarray:
-        """Largest size of each band of set sizes."""
-        tops = [max(1, -(-self.percent // (100 - self.percent)) - 1)]  # below, only equal sets are similar
-        while tops[-1] < largest:
-            tops.append(int(tops[-1] * BAND_GROWTH) + 1)
-        return np.array(tops)
+    @property
+    def band_top(self) -> int:
+        """Similar sets that are both smaller than this differ by one shingle at most."""
+        return -(-(100 + self.percent) // (100 - self.percent))
 
 
 def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -58,29 +64,62 @@ def _fingerprints(sets: list[np.ndarray]) -> np.ndarray:
     return np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
 
 
+def _share_signatures(values: np.ndarray, sizes: np.ndarray, place: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """(index of share, signature) rows of shares that are smaller than `top`; `place` tells where in the domain each lies."""
+    share = np.repeat(np.arange(len(sizes)), sizes)
+    codes = mix(values ^ np.uint64(0x2545F4914F6CDD1D))
+    cell = share * CELLS + (codes % np.uint64(CELLS)).astype(np.int64)
+    sums = np.zeros(len(sizes) * CELLS, np.uint64)
+    np.add.at(sums, cell, codes)
+    without = sizes[:, None] - np.bincount(cell, minlength=len(sums)).reshape(-1, CELLS)
+    sums = sums.reshape(-1, CELLS)
+    total = sums.sum(1, dtype=np.uint64)
+    # Smaller shares are similar only if equal.
+    by_cells = (without >= LEAST_COVERED) & (sizes >= top // 2)[:, None]
+    whole = np.flatnonzero(~by_cells.all(1))
+    some, left_out = np.nonzero(by_cells)
+    one = np.flatnonzero(~by_cells.reshape(-1)[cell] & (sizes > top // 2)[share])
+    signatures = [
+        total[whole] + place[whole],
+        total[some] - sums[some, left_out] + mix(place[some] + left_out.astype(np.uint64) + np.uint64(1)),
+        total[share[one]] - codes[one] + place[share[one]],
+    ]
+    return np.concatenate([whole, some, share[one]]), mix(np.concatenate(signatures))
+
+
 def part_signatures(sets: list[np.ndarray], like: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """(index of set, signature) rows; similar sets that are not equal share a signature."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    tops = like.band_tops(int(sizes.max(initial=1)))
-    home = np.searchsorted(tops, sizes)
-    # A larger set also joins the band below if a similar set can lie there.
-    below = (home > 1) & (-(-sizes * like.percent // 100) <= tops[home - 1])
-    owner = np.concatenate([np.flatnonzero(home > 0), np.flatnonzero(below)])
-    band = np.concatenate([home[home > 0], home[below] - 1])
-    if not len(owner):
-        return owner, owner
-    parts = like.most_differences(tops[band]) // 2 + 1
-    first = np.concatenate([[0], np.cumsum(parts)])
-    values = mix(np.concatenate([sets[i] for i in owner]))
-    of = np.repeat(np.arange(len(owner)), sizes[owner])
-    cells = np.zeros(3 * first[-1], np.uint64)
-    np.add.at(cells, 3 * first[of] + (values % (3 * parts[of]).astype(np.uint64)).astype(np.int64), mix(values))
-    cells = cells.reshape(-1, 3)
-    part_of = np.repeat(np.arange(len(owner)), parts)
-    place = (band[part_of] << 40) + ((np.arange(first[-1]) - first[part_of]) << 2)
-    two = cells.sum(1, dtype=np.uint64, keepdims=True) - cells
-    signatures = mix(two + mix((place[:, None] + np.arange(3)).astype(np.uint64)))
-    return np.repeat(owner[part_of], 3), signatures.reshape(-1).view(np.int64)
+    """(index of set, signature) rows; similar sets share a signature."""
+    values = np.concatenate([np.zeros(0, np.uint64), *sets])
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    owners, signatures = [owner[:0]], [values[:0]]
+    for depth in range(64):
+        if not len(values):
+            break
+        # Sets are sorted, so a share of the domain is a run of values with equal leading bits.
+        part = values >> np.uint64(64 - depth) if depth else np.zeros_like(values)
+        starts = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])]))
+        sizes = np.diff(np.append(starts, len(values)))
+        small = sizes < like.band_top
+        place = mix(part[starts[small]] * np.uint64(64) + np.uint64(depth))
+        share, found = _share_signatures(values[np.repeat(small, sizes)], sizes[small], place, like.band_top)
+        owners.append(owner[starts[small]][share])
+        signatures.append(found)
+        # A share that can be similar to one above the band is halved as well.
+        halved = np.repeat(100 * sizes >= like.percent * like.band_top, sizes)
+        values, owner = values[halved], owner[halved]
+    return np.concatenate(owners), np.concatenate(signatures).view(np.int64)
+
+
+def _chained(owner: np.ndarray, signature: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same connections in fewer rows: each signature once, and one of their own for every two sets that share any."""
+    order = np.argsort(signature, kind="stable")
+    owner, signature = owner[order], signature[order]
+    new = np.concatenate([[True], signature[1:] != signature[:-1]])[: len(owner)]
+    first = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
+    pairs = np.unique(np.stack([first, owner], 1)[first != owner], axis=0)
+    codes = marks[:, 0].view(np.uint64)
+    own = mix(codes[pairs[:, 0]] + mix(codes[pairs[:, 1]])).view(np.int64)
+    return np.concatenate([owner[new], pairs.reshape(-1)]), np.concatenate([signature[new], np.repeat(own, 2)])
 
 
 def _describe(docs: DataFrame, key: str, like: Similarity) -> DataFrame:
@@ -100,18 +139,23 @@ def _describe(docs: DataFrame, key: str, like: Similarity) -> DataFrame:
 
 
 def _signed(docs: DataFrame, key: str, like: Similarity) -> DataFrame:
-    """(key, signature) rows. Of equal sets that a task meets, only the first is signed."""
+    """(key, signature) rows that connect candidates.
+
+    Of equal sets that a task meets, only the first is signed, and a signature that many
+    near copies share leaves a slice of texts once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
                 sets = _sets(batch.column(1).slice(a, b - a), like.words)
-                for i, mark in enumerate(_fingerprints(sets)):
+                marks = _fingerprints(sets)
+                for i, mark in enumerate(marks):
                     if (name := mark.tobytes()) in seen:
                         sets[i] = sets[i][:0]
                     seen.add(name)
-                owner, signature = part_signatures(sets, like)
+                owner, signature = _chained(*part_signatures(sets, like), marks)
                 keys = batch.column(0).slice(a, b - a).take(pa.array(owner))
                 yield pa.record_batch([keys, pa.array(signature)], ["key", "signature"])
 

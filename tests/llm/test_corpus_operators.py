@@ -5,9 +5,10 @@ from __future__ import annotations
 import collections
 import random
 
+import numpy as np
 import pytest
 
-from flowsurge.llm.near_duplicates import Similarity, similar_groups
+from flowsurge.llm.near_duplicates import Similarity, part_signatures, similar_groups
 from flowsurge.llm.page_text import extract_main_text
 from flowsurge.llm.repeated_passages import remove_repeated_passages
 from flowsurge.llm.url_rules import judge_urls, rule_table
@@ -50,6 +51,24 @@ def test_groups_match_all_pairs(spark, k, percent):
     assert similar_groups(documents(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 67, 80, 90])
+def test_similar_sets_always_share_a_signature(percent):
+    """Random sets, made up for the test, that differ by as much as the similarity allows, or less."""
+    rng, like, similar = np.random.default_rng(percent), Similarity(5, percent), 0
+    for _ in range(400):
+        one = np.unique(rng.integers(0, 1 << 64, rng.integers(1, 120), dtype=np.uint64))
+        changed = rng.integers(0, like.most_differences(len(one)) + 1)
+        gone = rng.integers(0, changed + 1)
+        added = rng.integers(0, 1 << 64, changed - gone, dtype=np.uint64)
+        other = np.unique(np.concatenate([rng.permutation(one)[gone:], added]))
+        shared = len(np.intersect1d(one, other))
+        if 100 * shared >= percent * (len(one) + len(other) - shared) > 0:
+            similar += 1
+            owner, signature = part_signatures([one, other], like)
+            assert set(signature[owner == 0]) & set(signature[owner == 1])
+    assert similar > 200
+
+
 @pytest.mark.parametrize("most_in_bucket", [20_000, 5])
 def test_repeated_passages_match_all_windows(spark, most_in_bucket):
     rng = random.Random(8)
