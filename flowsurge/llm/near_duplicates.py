@@ -8,10 +8,10 @@ Such a share is split into three cells, of which two then agree: a signature for
 pair of cells is sure to be shared.
 
 Documents that share signatures form a cluster, and each is compared with the
-cluster's first document only. What is left to decide follows from those
-differences: two documents that are similar, but not both similar to the first, share one
-of the rarest shingles by which they differ from it. So a large group of near
-copies never leads to all its pairs. Links are exact.
+cluster's first document only. From these differences follow those from the cluster's most central
+document, which most near copies are similar to. What is left to decide follows too: two documents that are similar,
+but not both similar to the central one, share one of the rarest shingles by which they differ from it.
+So neither a large group of near copies nor a passage that many documents share leads to all pairs. Links are exact.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import saved
@@ -163,32 +163,78 @@ def _signed(docs: DataFrame, key: str, like: Similarity) -> DataFrame:
 
 
 def _differences(pairs: DataFrame, key: str, like: Similarity) -> DataFrame:
-    """From (key, text, first, first_text): size, whether similar to the first, how they differ, rarest differences.
-
-    Shingles that the first document lacks count as rarer than those that only it has.
-    """
+    """From (key, text, first, first_text): size, and the shingles that only one of the two texts has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, first = object(), None
         for batch in batches:
-            rows = []
+            size, differ = [], []
             for start, end in text_slices(batch.column(1)):
                 own_sets = _sets(batch.column(1).slice(start, end - start), like.words)
                 for at, own in enumerate(own_sets, start):
                     if (name := batch.column(2)[at].as_py()) != last:
                         last, first = name, _sets(batch.column(3).slice(at, 1), like.words)[0]
-                    more, less = np.setdiff1d(own, first, True), np.setdiff1d(first, own, True)
-                    shared, rare = len(own) - len(more), like.most_differences(len(own)) + 1
-                    differ = np.concatenate([more, less]).view(np.int64)
-                    rows.append((len(own), 100 * shared >= like.percent * (shared + len(differ)), differ, differ[:rare]))
-            size, similar, differ, rare = zip(*rows) if rows else ((), (), (), ())
-            longs = pa.list_(pa.int64())
-            yield pa.record_batch(
-                [batch.column(0), batch.column(2), pa.array(size, pa.int64()), pa.array(similar, pa.bool_()), pa.array(differ, longs), pa.array(rare, longs)],
-                ["key", "first", "size", "similar", "differ", "rare"],
-            )
+                    size.append(len(own))
+                    differ.append(np.setxor1d(own, first, True).view(np.int64))
+            columns = [batch.column(0), batch.column(2), pa.array(size, pa.int64()), pa.array(differ, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, ["key", "first", "size", "differ"])
+
+    return pairs.mapInArrow(run, f"key {key}, first {key}, size long, differ array<long>")
+
+
+def _n_apart(one: str, other: str) -> Column:
+    """How many shingles two documents differ by, given how each differs from a third."""
+    return F.size(one) + F.size(other) - 2 * F.size(F.array_intersect(one, other))
 
-    return pairs.mapInArrow(run, f"key {key}, first {key}, size long, similar boolean, differ array<long>, rare array<long>")
+
+def _is_similar(total: Column, apart: Column, like: Similarity) -> Column:
+    """Whether sets with `total` shingles together, `apart` of them in one set only, are similar."""
+    return 100 * (total - apart) >= like.percent * (total + apart)
+
+
+def _shingle_counts(compared: DataFrame) -> DataFrame:
+    shingles = compared.select("first", F.explode("differ").alias("shingle"))
+    return shingles.groupBy("first", "shingle").agg(F.count("*").alias("n_docs"))
+
+
+def _from_centre(compared: DataFrame, like: Similarity) -> DataFrame:
+    """`compared`, with differences from each cluster's central document, and whether it is similar to that.
+
+    The central document is the one nearest to the set of shingles that most of the cluster have.
+    """
+    members = compared.groupBy("first").agg(F.count("*").alias("members"))
+    usual = _shingle_counts(compared).join(members, "first").where("2 * n_docs > members")
+    usual = usual.groupBy("first").agg(F.collect_list("shingle").alias("usual"))
+    none = F.array().cast("array<long>")
+    near = compared.join(usual, "first", "left").withColumn("usual", F.coalesce("usual", none))
+    place = F.struct(_n_apart("differ", "usual"), "key")
+    centre = near.groupBy("first").agg(F.min_by(F.struct("key", "size", "differ"), place).alias("centre"))
+    moved = F.concat(F.array_except("differ", "centre.differ"), F.array_except("centre.differ", "differ"))
+    return (
+        compared.join(centre, "first")
+        .select("key", "first", "size", moved.alias("differ"), F.col("centre.key").alias("centre"), F.col("centre.size").alias("centre_size"))
+        .withColumn("similar", _is_similar(F.col("size") + F.col("centre_size"), F.size("differ"), like))
+    )
+
+
+def _open_pairs(compared: DataFrame, like: Similarity) -> DataFrame:
+    """(key, key2): documents that can be similar although not both are similar to their central one."""
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("n_docs", "shingle"))
+    left = (
+        compared.select("key", "first", "size", "similar", F.size("differ").alias("n"), F.explode("differ").alias("shingle"))
+        .join(_shingle_counts(compared), ["first", "shingle"])
+        .withColumn("rank", rank)
+        .where((F.col("rank") - 1) * like.percent <= F.col("size") * (100 - like.percent))
+        .where("n_docs > 1")
+        .drop("n_docs")
+    )
+    right = left.select(*(F.col(c).alias(f"{c}2") for c in left.columns))
+    # Before the rarest shingle that both differ by, each has only shingles that the other lacks: too many rule the pair out.
+    longer, most = F.col("n") - F.col("n2"), (F.col("size") + F.col("size2")) * (100 - like.percent)
+    before, before2 = 2 * (F.col("rank") - 1), 2 * (F.col("rank2") - 1)
+    can_be = ((before - longer) * (100 + like.percent) <= most) & ((before2 + longer) * (100 + like.percent) <= most)
+    same = (F.col("first") == F.col("first2")) & (F.col("shingle") == F.col("shingle2")) & (F.col("key") < F.col("key2"))
+    return left.join(right, same & ~(F.col("similar") & F.col("similar2")) & can_be).select("key", "key2").distinct()
 
 
 def similar_groups(docs: DataFrame, like: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -217,24 +263,16 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), key: str =
     # Clusters grow with the documents, so their texts are joined by a shuffle at any size.
     members = known.join(clusters.hint("merge"), "key").dropDuplicates(["key"])
     firsts = members.where("key = first").select("first", F.col("text").alias("first_text"))
-    pairs = members.where("key > first").join(firsts, "first").select("key", "text", "first", "first_text")
+    pairs = members.join(firsts, "first").select("key", "text", "first", "first_text")
     compared = saved(_differences(pairs, kind, like), "differences")
+    compared = saved(_from_centre(compared, like), "from-centre")
 
-    left = compared.select("key", "first", "size", "similar", F.size("differ").alias("n"), F.explode("rare").alias("shingle"))
-    right = left.select(*(F.col(c).alias(f"{c}2") for c in left.columns))
-    apart = F.abs(F.col("n") - F.col("n2")) * like.percent <= F.least("size", "size2") * (100 - like.percent)
-    open_pairs = (
-        left.join(right, (F.col("first") == F.col("first2")) & (F.col("shingle") == F.col("shingle2")) & (F.col("key") < F.col("key2"))
-                  & ~(F.col("similar") & F.col("similar2")) & apart)
-        .select("key", "key2").distinct()
-    )
     one = compared.select("key", "size", "differ")
     other = compared.select(F.col("key").alias("key2"), F.col("size").alias("size2"), F.col("differ").alias("differ2"))
-    both = F.size("differ") + F.size("differ2") - 2 * F.size(F.array_intersect("differ", "differ2"))
-    total = F.col("size") + F.col("size2")
-    found = open_pairs.join(one, "key").join(other, "key2").where(100 * (total - both) >= like.percent * (total + both))
+    found = _open_pairs(compared, like).join(one, "key").join(other, "key2")
+    found = found.where(_is_similar(F.col("size") + F.col("size2"), _n_apart("differ", "differ2"), like))
 
-    links = copies.toDF("a", "b").unionAll(compared.where("similar").select("key", "first")).unionAll(found.select("key", "key2"))
+    links = copies.toDF("a", "b").unionAll(compared.where("similar").select("key", "centre")).unionAll(found.select("key", "key2"))
     components = connected_components(links).withColumnRenamed("node", "key")
     return sets.join(components, "key", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")
