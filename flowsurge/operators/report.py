@@ -8,7 +8,7 @@ at most 40 buckets, so no group can skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
@@ -24,10 +24,13 @@ KO_IP = ["ko_timestamp", "ip"]
 ATTRIBUTES = ["asn", "as_name", "analyse", "vpn", "vpn_name"]
 
 
-def collapse_buckets(window_traffic: DataFrame) -> DataFrame:
-    """One volume per (ko_timestamp, ip, timestamp), summed over attribute rows; all-NULL sums to 0."""
+def collapse_buckets(window_traffic: DataFrame, *more: F.Column) -> DataFrame:
+    """One volume per (ko_timestamp, ip, timestamp), summed over attribute rows; all-NULL sums to 0.
+
+    `more` are further aggregates to compute per bucket.
+    """
     return window_traffic.groupBy(*KO_IP, "timestamp").agg(
-        F.coalesce(F.sum("gigabits"), F.lit(0.0)).alias("gigabits")
+        F.coalesce(F.sum("gigabits"), F.lit(0.0)).alias("gigabits"), *more
     )
 
 
@@ -63,11 +66,9 @@ def baseline_noise(collapsed: DataFrame) -> DataFrame:
 
 def attach_baseline(collapsed: DataFrame) -> DataFrame:
     """Match-time buckets with their address's baseline, 0 when it has none."""
-    match = collapsed.where(in_match())
-    noise = baseline_noise(collapsed)
-    return match.join(noise, KO_IP, "left").select(
-        *KO_IP, "timestamp", "gigabits", F.coalesce(F.col("noise_gigabits"), F.lit(0.0)).alias("noise_gigabits")
-    )
+    volume = F.sum(F.when(in_baseline(), F.col("gigabits"))).over(Window.partitionBy(*KO_IP))
+    noise = F.coalesce(volume / BASELINE_BUCKETS, F.lit(0.0))
+    return collapsed.withColumn("noise_gigabits", noise).where(in_match())
 
 
 def excess_volume(with_baseline: DataFrame) -> DataFrame:
@@ -82,14 +83,18 @@ def excess_volume(with_baseline: DataFrame) -> DataFrame:
     )
 
 
-def best_attributes(window_traffic: DataFrame) -> DataFrame:
-    """One attribute set per (ko_timestamp, ip): the row with the highest asn, NULL asn only if all are NULL.
+def _best() -> F.Column:
+    """Attributes of the row with the highest asn, as a struct.
 
     `max` over a struct led by "asn is present" picks it in one aggregate;
     unlike `max_by`, it still returns the VPN attributes when every asn is NULL.
     """
-    best = F.max(F.struct(F.col("asn").isNotNull().alias("has_asn"), *ATTRIBUTES)).alias("best")
-    return window_traffic.groupBy(*KO_IP).agg(best).select(*KO_IP, *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES])
+    return F.max(F.struct(F.col("asn").isNotNull().alias("has_asn"), *ATTRIBUTES)).alias("best")
+
+
+def best_attributes(window_traffic: DataFrame) -> DataFrame:
+    """One attribute set per (ko_timestamp, ip): the row with the highest asn, NULL asn only if all are NULL."""
+    return window_traffic.groupBy(*KO_IP).agg(_best()).select(*KO_IP, *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES])
 
 
 def missing_ips(lists: DataFrame, window_traffic: DataFrame) -> DataFrame:
@@ -102,17 +107,17 @@ def missing_ips(lists: DataFrame, window_traffic: DataFrame) -> DataFrame:
 def assemble_report(window_traffic: DataFrame, weeks: DataFrame) -> DataFrame:
     """The 14-column report: match buckets with excess, best attributes and season/game week.
 
-    `weeks` has one (ko_timestamp, season, game_week) row per kick-off.
+    `weeks` has one (ko_timestamp, season, game_week) row per kick-off. Baseline and attributes
+    are windows over an address's few buckets, so that the traffic is computed once.
     """
-    collapsed = collapse_buckets(window_traffic)
-    measures = excess_volume(attach_baseline(collapsed))
-    attrs = best_attributes(window_traffic)
+    best = F.max("best").over(Window.partitionBy(*KO_IP))
+    buckets = collapse_buckets(window_traffic, _best()).withColumn("best", best)
     return (
-        measures.join(attrs, KO_IP, "inner")
+        excess_volume(attach_baseline(buckets))
         .join(weeks.select("ko_timestamp", "season", "game_week"), "ko_timestamp", "inner")
         .select(
             "ip",
-            *ATTRIBUTES,
+            *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES],
             "season",
             "game_week",
             "ko_timestamp",

@@ -30,7 +30,7 @@ from flowsurge.plans.daily import (
 from flowsurge.session import broadcast_if_small
 from flowsurge.sources.ip_lists import parse_ip_lists, warn_rejected, write_ip_lists
 from flowsurge.sources.report_table import append_report, read_report_table, replace_kickoffs
-from flowsurge.sources.scans import touched_partitions, window_partition_days
+from flowsurge.sources.scans import flows_of_windows, window_partition_days
 from flowsurge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -61,13 +61,12 @@ def semi_ip_list(flows: DataFrame, lists: DataFrame, late_days: int = REPORT_LAT
     """
     pairs = listed_pairs(lists)
     windows = list_windows(pairs, late_days)
-    days = touched_partitions(windows)
     keyed = broadcast_if_small(
         window_partition_days(windows)
         .join(pairs, "ko_timestamp", "inner")
         .select("ko_timestamp", F.col("ip").alias("list_ip"), "window_start", "window_end", "partition_day")
     )
-    pruned = flows.where(F.col("partition_date").isin(days))
+    pruned = flows_of_windows(flows, windows)
     joined = pruned.join(
         keyed,
         (pruned["partition_date"] == keyed["partition_day"])

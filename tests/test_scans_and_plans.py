@@ -67,6 +67,24 @@ def test_window_scan_prunes_partitions(spark, partitioned):
     assert re.search(r"PartitionFilters: \[[^\]]*partition_date#\d+ IN \(2025-08-16,", text)
 
 
+def flow_scans(df) -> list[str]:
+    return [line for line in plan_text(df).splitlines() if "FileScan parquet" in line and "first_switched" in line]
+
+
+def test_time_ranges_reach_the_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # show every filter
+    t = Tables.load(spark, f"{data_dir}/sf0.001")
+    for df in (daily_plan.daily_ip_traffic(t, [D]), report_plan.window_ip_traffic(t, parse_ip_lists(t.ip_list_lines))):
+        (scan,) = flow_scans(df)
+        pushed = scan[scan.index("PushedFilters") :]
+        assert "GreaterThanOrEqual(first_switched,2025-08-" in pushed and "LessThan(first_switched,2025-08-" in pushed
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_match_report_scans_flows_once(spark, data_dir):
+    assert len(flow_scans(jobs.match_traffic_report(spark, f"{data_dir}/sf0.001"))) == 1
+
+
 SCALE_QUERIES = [
     "daily_ip_traffic",
     "bucket_rates",
