@@ -203,12 +203,12 @@ def _from_centre(compared: DataFrame, like: Similarity) -> DataFrame:
     The central document is the one nearest to the set of shingles that most of the cluster have.
     """
     members = compared.groupBy("first").agg(F.count("*").alias("members"))
-    usual = _shingle_counts(compared).join(members, "first").where("2 * n_docs > members")
+    # Dealt out anew after each join by cluster, so that Spark may split the join of a large one.
+    usual = _shingle_counts(compared).join(members, "first").where("2 * n_docs > members").repartition("first", "shingle")
     usual = usual.groupBy("first").agg(F.collect_list("shingle").alias("usual"))
     none = F.array().cast("array<long>")
     near = compared.join(usual, "first", "left").withColumn("usual", F.coalesce("usual", none))
     place = F.struct(_n_apart("differ", "usual").alias("n_apart"), "key").alias("place")
-    # Dealt out by key in between, so that Spark may split the join of a large cluster.
     nearest = near.select("first", place).repartition("key").groupBy("first").agg(F.min("place").alias("place"))
     centre = compared.join(nearest.select("place.key"), "key").select("first", F.struct("key", "size", "differ").alias("centre"))
     moved = F.concat(F.array_except("differ", "centre.differ"), F.array_except("centre.differ", "differ"))
