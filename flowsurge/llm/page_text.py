@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,11 +35,19 @@ MAIN = frozenset({"article", "main"})
 # Elements that are never part of an article, and those that are not unless the article itself holds them.
 ASIDE = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template textarea".split())
 OUTSIDE = frozenset({"header"})
-ASIDE_NAME = re.compile(
-    r"(?:.*[-_])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget)(?:[-_].*)?",
-    re.I,
+# A class or id names an aside when it has one of these words, and otherwise only words that say nothing of its content.
+ASIDE_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|newsletter|notice|promo\w*|related|replies|share|"
+    r"social|sponsor\w*|subscribe"
 )
+# Parts of a layout: asides as well, but some pages lie in one as a whole.
+LAYOUT_WORD = re.compile(r"menu|modal|nav|navbar|navigation|popup|sidebar|widget")
+PLAIN_WORD = re.compile(
+    r"\d+|area|articles|bar|block|bottom|box|buttons?|container|form|global|header|icons?|inner|items?|left|links?|list|main|outer|page|"
+    r"policy|posts|primary|right|secondary|section|signup|site|slot|thread|top|unit|wrap|wrapper"
+)
+# What an element is: no aside, one that never holds the page's article, that may hold it, or that may hold any page's text.
+NO_ASIDE, ASIDE_ONLY, AROUND_ARTICLE, AROUND_PAGE = range(4)
 CLOSES_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
     "pre section table ul".split()
@@ -54,24 +63,58 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
+@lru_cache(10_000)
+def _named_aside(name: str) -> int:
+    words = re.split("[-_]+", name.lower().strip("-_"))
+    layout = any(LAYOUT_WORD.fullmatch(word) for word in words)
+    own = [word for word in words if not PLAIN_WORD.fullmatch(word) and not LAYOUT_WORD.fullmatch(word)]
+    if not (own or layout) or not all(ASIDE_WORD.fullmatch(word) for word in own):
+        return NO_ASIDE
+    return AROUND_ARTICLE if own else AROUND_PAGE
+
+
+def _aside(tag: str, attributes: str, in_main: bool) -> int:
     if tag in MAIN or tag in ("html", "body"):
-        return False
+        return NO_ASIDE
     if tag in ASIDE or tag in OUTSIDE and not in_main:
-        return True
+        return AROUND_PAGE if tag == "form" else ASIDE_ONLY
     if not attributes:
-        return False
+        return NO_ASIDE
     names = " ".join("".join(found) for found in NAMES.findall(attributes)).split()
-    return any(ASIDE_NAME.fullmatch(name) for name in names) or bool(HIDDEN.search(attributes))
+    kinds = [kind for name in names if (kind := _named_aside(name))]
+    return min(kinds, default=AROUND_ARTICLE if HIDDEN.search(attributes) else NO_ASIDE)
 
 
-def read_page(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+def _true_asides(asides: list[tuple[int, int]], sizes: list[int], articles: list[list[int]]) -> list[bool]:
+    """Whether each aside, given as (the one around it, kind), is one: those around the page's article or most of its text are not.
+
+    `sizes` has the length of the text directly in each, and `articles` the aside around each article and its text's length.
+    """
+    around = set()
+    at, size = max(articles, key=lambda article: article[1], default=(0, 0))
+    if size > sizes[0]:
+        while at and asides[at][1] != ASIDE_ONLY:
+            around.add(at)
+            at = asides[at][0]
+    whole = list(sizes)
+    for i in range(len(asides) - 1, 0, -1):
+        whole[asides[i][0]] += whole[i]
+    found = [False]
+    for i, (outer, kind) in enumerate(asides[1:], 1):
+        is_around = i in around or kind == AROUND_PAGE and whole[i] >= MAIN_SHARE * whole[0] > 0
+        found.append(found[outer] or not is_around)
+    return found
+
+
+def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
     """The page's texts and element starts in order: (path, text, starts a block, lies in an aside).
 
     A path names the open elements, such as `/html/body/article/p`. An element's start or end has
     the text "". Missing end tags are supplied as browsers do for paragraphs, lists and tables.
     """
-    open_: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, lies in an aside
+    open_: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path, innermost aside
+    parts: list[tuple[str, str, bool, int]] = []
+    asides, sizes, articles = [(0, NO_ASIDE)], [0], []
     in_main, at = 0, 0
 
     def close(to: int) -> None:
@@ -79,9 +122,17 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         in_main -= sum(tag in MAIN for tag, _, _ in open_[to:])
         del open_[to:]
 
+    def put(text: str, starts: bool = False) -> None:
+        _, path, aside = open_[-1]
+        parts.append((path, text, starts, aside))
+        size = len(text.strip())
+        sizes[aside] += size
+        if in_main and articles[-1][0] == aside:
+            articles[-1][1] += size
+
     for found in MARKUP.finditer(page):
         if found.start() > at:
-            yield open_[-1][1], page[at : found.start()], False, open_[-1][2]
+            put(page[at : found.start()])
         at, tag = found.end(), (found["tag"] or "").lower()
         if not tag:
             continue
@@ -98,18 +149,24 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 if open_[i][0] not in INLINE and open_[i][0] != "p":
                     break
             if tag not in VOID:
-                attributes = found["attributes"]
-                aside = open_[-1][2] or _is_aside(tag, attributes, in_main > 0)
-                in_main += tag in MAIN
+                aside = open_[-1][2]
+                if kind := _aside(tag, found["attributes"], in_main > 0):
+                    asides.append((aside, kind))
+                    sizes.append(0)
+                    aside = len(asides) - 1
+                if tag in MAIN:
+                    if not in_main:
+                        articles.append([aside, 0])
+                    in_main += 1
                 open_.append((tag, f"{open_[-1][1]}/{tag}" if tag not in INLINE else open_[-1][1], aside))
-        if tag == "br":
-            yield open_[-1][1], " ", False, open_[-1][2]
+        if tag == "br" or tag in ("td", "th"):
+            put(" ")
         elif tag not in INLINE:
-            yield open_[-1][1], "", True, open_[-1][2]
-        elif tag in ("td", "th"):
-            yield open_[-1][1], " ", False, open_[-1][2]
+            put("", True)
     if at < len(page):
-        yield open_[-1][1], page[at:], False, open_[-1][2]
+        put(page[at:])
+    is_aside = _true_asides(asides, sizes, articles)
+    return [(path, text, starts, is_aside[aside]) for path, text, starts, aside in parts]
 
 
 def page_tokens(page: str) -> dict[str, tuple[int, int]]:
@@ -120,7 +177,7 @@ def page_tokens(page: str) -> dict[str, tuple[int, int]]:
     found: dict[str, list[int]] = {}
     last = ""
     for path, text, starts, aside in read_page(page):
-        if starts and len(path) > len(last):
+        if starts and not aside and len(path) > len(last):
             found.setdefault(path, [0, 0])[0] += 1
         last = path
         if text.strip() and not aside:
@@ -149,7 +206,7 @@ def main_text(page: str | None, elements: dict[str, int], texts: frozenset[str]
     """
     if not page:
         return ""
-    parts = list(read_page(page))
+    parts = read_page(page)
     main = main_path(elements)
     if main is None or not any(path == main or path.startswith(main + "/") for path, _, _, _ in parts):
         main = main_path({path: size for path, (n, size) in page_tokens(page).items() if n == 1 and "#" not in path}) or ""

@@ -135,3 +135,20 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
         5: "",
         6: "cut off <here",
     }
+
+
+def texts_of(spark, pages):
+    rows = spark.createDataFrame([(i, url, page) for i, (url, page) in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_wrappers_named_like_asides_keep_their_article(spark):
+    article = "<article><h1>Title</h1><p>The whole story.</p><section id='related-work'><p>Earlier work.</p></section></article>"
+    ends = "<div class='share-buttons'>Share</div><div id=comments><p>First!</p></div>"
+    wrappers = ["form", "div class='content-sidebar-wrap'", "div class='has-sidebar x'", "div class=elementor-widget", "div class=sidebar", "div class=banner"]
+    pages = [(f"http://h{i}.org/", f"<body><{w}>{article}{ends}</{w.split()[0]}></body>") for i, w in enumerate(wrappers)]
+    plain = "<body><form><div><p>A page without an article element, in one form.</p></div></form><nav>Home</nav></body>"
+    teaser = "<body><div><p>The page's own text, which is long.</p></div><aside><article>Read this too</article></aside></body>"
+    found = texts_of(spark, [*pages, ("http://plain.org/", plain), ("http://teaser.org/", teaser)])
+    assert found[:-2] == ["Title\n\nThe whole story.\n\nEarlier work."] * len(wrappers)
+    assert found[-2:] == ["A page without an article element, in one form.", "The page's own text, which is long."]
