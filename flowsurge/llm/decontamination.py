@@ -3,11 +3,13 @@
 If a text holds an item with at most `e` edits, then of any `e + 1` pieces of the
 item one occurs unchanged. All pieces are found in one pass with an Aho-Corasick
 automaton, and the text around each hit is compared with the whole item by
-Myers' bit-parallel edit distance.
+Myers' bit-parallel edit distance. Short items must occur unchanged, as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 ERROR_RATE = 0.08
-LEAST_CHARS = 40  # shorter items may stand in ordinary text by chance
+LEAST_CHARS = 40  # ordinary text may be a few edits from shorter items by chance
 # Items are searched in blocks of this much text, one pass over the documents each.
 BLOCK_CHARS = 4_000_000
 
@@ -28,6 +30,16 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: words are written without spaces.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def is_inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and at a place belong to one word."""
+    pair = text[at - 1 : at + 1] if at > 0 else ""
+    return len(pair) == 2 and all(unicodedata.category(char)[0] in "LMN" for char in pair) and not UNSPACED.search(pair)
+
+
 def fewest_edits(item: str, text: str) -> int:
     """Least edit distance between `item` and any part of `text` (Myers' algorithm)."""
     places: dict[str, int] = {}
@@ -52,10 +64,11 @@ def fewest_edits(item: str, text: str) -> int:
 
 
 class ItemFinder:
-    """Finds items in texts; `items` are normalised."""
+    """Finds items in texts; `items` are normalised. Those under `least_chars` characters are found as whole words, without edits."""
 
-    def __init__(self, items: list[str], error_rate: float) -> None:
-        self.items = [(item, int(len(item) * error_rate)) for item in items]
+    def __init__(self, items: list[str], error_rate: float, least_chars: int = LEAST_CHARS) -> None:
+        self.least_chars = least_chars
+        self.items = [(item, int(len(item) * error_rate) if len(item) >= least_chars else 0) for item in items]
         self.pieces = ahocorasick.Automaton()
         for i, (item, edits) in enumerate(self.items):
             cuts = [len(item) * j // (edits + 1) for j in range(edits + 2)]
@@ -73,6 +86,10 @@ class ItemFinder:
         found = {}
         for i, places in starts.items():
             item, edits = self.items[i]
+            if len(item) < self.least_chars:
+                if any(not is_inside_word(text, at) and not is_inside_word(text, at + len(item)) for at in places):
+                    found[i] = 0
+                continue
             least, reached = edits + 1, -1
             for start in sorted(places):
                 if start <= reached:  # the last comparison covered this place
@@ -88,11 +105,11 @@ class ItemFinder:
         return found
 
 
-def _blocks(items: Iterator[Row], least_chars: int) -> Iterator[list[tuple[object, str]]]:
+def _blocks(items: Iterator[Row]) -> Iterator[list[tuple[object, str]]]:
     block, size = [], 0
     for key, text in items:
         text = normalised(text)
-        if len(text) < least_chars:
+        if not text:
             continue
         block.append((key, text))
         size += len(text)
@@ -114,13 +131,13 @@ def without_test_items(
 
     def clean(block: list[tuple[object, str]]) -> Column:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = ItemFinder([item for _, item in block], error_rate)
+            finder = ItemFinder([item for _, item in block], error_rate, least_chars)
             for batch in batches:
                 yield pa.array([not finder.find(normalised(value.as_py())) for value in batch], pa.bool_())
 
         return F.arrow_udf(run, "boolean")(F.col(text))
 
-    for block in _blocks(items.select(text, text).toLocalIterator(), least_chars):
+    for block in _blocks(items.select(text, text).toLocalIterator()):
         docs = docs.where(clean(block))
     return docs
 
@@ -137,8 +154,8 @@ def find_test_items(
     """(key, item_key, n_edits) for each document and test item that it holds.
 
     Both texts are compared without regard to case and white space. Items under
-    `least_chars` characters, which ordinary text may hold by chance, and NULL ones are
-    left out; NULL documents hold nothing. Repeated rows give repeated results.
+    `least_chars` characters count only where they occur as whole words, without edits.
+    Empty and NULL items are left out; NULL documents hold nothing. Repeated rows give repeated results.
     """
     spark, rows = docs.sparkSession, docs.select(key, text)
     fields = [docs.schema[key], items.schema[item_key]]
@@ -146,7 +163,7 @@ def find_test_items(
 
     def search(block: list[tuple[object, str]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder([item for _, item in block], error_rate)
+            finder = ItemFinder([item for _, item in block], error_rate, least_chars)
             for batch in batches:
                 found = [
                     (row, block[i][0], edits)
@@ -160,5 +177,5 @@ def find_test_items(
         return rows.mapInArrow(run, schema)
 
     item_type = to_arrow_type(fields[1].dataType)
-    found = [search(block) for block in _blocks(items.select(item_key, text).toLocalIterator(), least_chars)]
+    found = [search(block) for block in _blocks(items.select(item_key, text).toLocalIterator())]
     return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], schema)

@@ -117,6 +117,15 @@ def test_edits_to_test_items_are_found(spark):
     assert decontamination.find_test_items(table(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_short_test_items_are_found_as_whole_words(spark):
+    items = ["What is 7 x 8?", "who was  Ada", "水的沸点是多少", "", " "]
+    texts = ["Quiz: what is\n7 X 8? Easy.", "who was Adam", "Who was Ada", "who was Adam, and who was Ada?", "请问水的沸点是多少度", "what is 7 x 9?"]
+    bench = spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    found = {tuple(r) for r in decontamination.find_test_items(table(spark, texts), bench).collect()}
+    assert found == {(0, 0, 0), (2, 1, 0), (3, 1, 0), (4, 2, 0)}
+    assert {r.doc_id for r in decontamination.without_test_items(table(spark, texts), bench).collect()} == {1, 5}
+
+
 def test_fewest_edits_matches_the_textbook():
     rng = random.Random(6)
     for _ in range(200):
