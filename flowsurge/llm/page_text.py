@@ -13,6 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -169,23 +170,25 @@ def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
     return [(path, text, starts, is_aside[aside]) for path, text, starts, aside in parts]
 
 
-def page_tokens(page: str) -> dict[str, tuple[int, int]]:
-    """What may belong to a template: how often each element path and each outer text occurs, and its text's length.
+def page_tokens(parts: list[tuple[str, str, bool, bool]]) -> dict[str, tuple[int, int]]:
+    """What may belong to a template, in order: how often each element path and each outer text occurs, and its text's length.
 
     Texts inside an article are content whatever their number, and are left out.
     """
     found: dict[str, list[int]] = {}
     last = ""
-    for path, text, starts, aside in read_page(page):
+    for path, text, starts, aside in parts:
         if starts and not aside and len(path) > len(last):
             found.setdefault(path, [0, 0])[0] += 1
         last = path
-        if text.strip() and not aside:
-            parts = path.split("/")
-            for depth in range(2, len(parts) + 1):
-                found.setdefault("/".join(parts[:depth]), [0, 0])[1] += len(text)
-            if not MAIN.intersection(parts):
-                found.setdefault(f"{path}#{' '.join(text.split())}", [0, 0])[0] += 1
+        if not aside and (text := " ".join(text.split())):
+            names = path.split("/")
+            for depth in range(2, len(names) + 1):
+                found.setdefault("/".join(names[:depth]), [0, 0])[1] += len(text)
+            if not MAIN.intersection(names):
+                token = found.setdefault(f"{path}#{text}", [0, 0])
+                token[0] += 1
+                token[1] += len(text)
     return {token: (n, size) for token, (n, size) in found.items()}
 
 
@@ -209,7 +212,7 @@ def main_text(page: str | None, elements: dict[str, int], texts: frozenset[str]
     parts = read_page(page)
     main = main_path(elements)
     if main is None or not any(path == main or path.startswith(main + "/") for path, _, _, _ in parts):
-        main = main_path({path: size for path, (n, size) in page_tokens(page).items() if n == 1 and "#" not in path}) or ""
+        main = main_path({path: size for path, (n, size) in page_tokens(parts).items() if n == 1 and "#" not in path}) or ""
     marked = bool(MAIN.intersection(main.split("/")))
     blocks, block = [], []
     for path, text, starts, aside in [*parts, ("", "", True, False)]:
@@ -222,40 +225,41 @@ def main_text(page: str | None, elements: dict[str, int], texts: frozenset[str]
     return "\n\n".join(filter(None, blocks))
 
 
+def _content(parts: list[tuple[str, str, bool, bool]]) -> int:
+    """A hash that pages share when they differ in nothing but white space, attributes and asides."""
+    lines = (f"{path} {starts} {' '.join(text.split())}" for path, text, starts, aside in parts if not aside)
+    return int.from_bytes(blake2b("\n".join(lines).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    token = pa.struct({"token": pa.string(), "n": pa.int64(), "size": pa.int64()})
     for batch in batches:
-        rows = [
-            (host, page, token, n, size)
-            for host, page, text in zip(*(column.to_pylist() for column in batch.columns))
-            for token, (n, size) in page_tokens(text or "").items()
-        ]
-        kinds = {"host": pa.string(), "page": pa.int64(), "token": pa.string(), "n": pa.int64(), "size": pa.int64()}
-        columns = zip(*rows) if rows else [()] * len(kinds)
-        yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], list(kinds))
+        for a, b in text_slices(batch.column(1)):
+            pages = [read_page(page or "") for page in batch.column(1).slice(a, b - a).to_pylist()]
+            tokens = [[{"token": t, "n": n, "size": size} for t, (n, size) in page_tokens(parts).items()] for parts in pages]
+            content = pa.array([_content(parts) for parts in pages], pa.int64())
+            yield pa.record_batch([batch.column(0).slice(a, b - a), content, pa.array(tokens, pa.list_(token))], ["host", "content", "tokens"])
 
 
-def host_templates(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
+def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """(host, elements, texts): each host's template.
 
     `elements` maps the element paths that occur once a page to the length of their texts, `texts` lists
     the texts that most pages share. Both are bounded by the size of a page, since each covers half the pages.
+    Pages with the same content count once, so that copies of an article do not make it a template.
     """
-    read = pages.select(url_host(F.col(url)).alias("host"), F.xxhash64(key, url).alias("page"), F.col(page).alias("html"))
-    tokens = read.mapInArrow(_tokens, "host string, page long, token string, n long, size long")
-    vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)"))
+    read = pages.select(url_host(F.col(url)).alias("host"), F.col(page).alias("html"))
+    found = read.mapInArrow(_tokens, "host string, content long, tokens array<struct<token: string, n: long, size: long>>")
+    found = found.where("size(tokens) > 0").dropDuplicates(["host", "content"])
+    tokens = found.select("host", F.inline("tokens"))
     once = F.count_if(F.col("n") == 1)
-    vectors = tokens.groupBy("host", "token").agg(
-        vector.alias("vector"), F.count("*").alias("pages"), once.alias("once"), F.sum("size").alias("size")
-    )
-    classes = vectors.groupBy("host", "vector", "pages", "once").agg(F.collect_list(F.struct("token", "size")).alias("members"))
-    total = read.groupBy("host").agg(F.count("*").alias("total"))
-    kept = classes.join(total, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("total")).select(
-        "host", "total", (F.col("once") == F.col("pages")).alias("once"), F.explode("members").alias("m")
-    )
-    is_text = F.contains("m.token", F.lit("#"))
+    counts = tokens.groupBy("host", "token").agg(F.count("*").alias("pages"), once.alias("once"), F.sum("size").alias("size"))
+    total = found.groupBy("host").agg(F.count("*").alias("total"))
+    kept = counts.join(total, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("total"))
+    is_text = F.contains("token", F.lit("#"))
     return kept.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.when(~is_text & F.col("once"), F.struct("m.token", "m.size")))).alias("elements"),
-        F.collect_list(F.when(is_text & (F.col("total") > 2), F.col("m.token"))).alias("texts"),
+        F.map_from_entries(F.collect_list(F.when(~is_text & (F.col("once") == F.col("pages")), F.struct("token", "size")))).alias("elements"),
+        F.collect_list(F.when(is_text & (F.col("total") > 2), F.col("token"))).alias("texts"),
     )
 
 
@@ -267,7 +271,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     without a host share one template. Repeated rows stay repeated.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), url_host(F.col(url)).alias("host"), F.col(page).alias("html"))
-    joined = rows.join(host_templates(pages, key, url, page), "host", "left").select("key", "url", "html", "elements", "texts")
+    joined = rows.join(host_templates(pages, url, page), "host", "left").select("key", "url", "html", "elements", "texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -152,3 +152,12 @@ def test_wrappers_named_like_asides_keep_their_article(spark):
     found = texts_of(spark, [*pages, ("http://plain.org/", plain), ("http://teaser.org/", teaser)])
     assert found[:-2] == ["Title\n\nThe whole story.\n\nEarlier work."] * len(wrappers)
     assert found[-2:] == ["A page without an article element, in one form.", "The page's own text, which is long."]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    def page(text, at):
+        return f"<body class=p{at}><div><p>All rights reserved</p><p>{text}</p></div></body>"
+
+    stories = ["One story under many addresses."] * 6 + ["Another story.", "A third one.", "And a fourth."]
+    pages = [(f"http://h.org/{i}", page(text, i)) for i, text in enumerate(stories)]
+    assert texts_of(spark, pages) == stories
