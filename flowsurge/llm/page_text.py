@@ -202,16 +202,22 @@ def main_path(elements: dict[str, int]) -> str | None:
     return max(large, key=lambda path: (path.count("/"), elements[path], path), default=None)
 
 
+def _starts(parts: list[tuple[str, str, bool, bool]], element: str) -> int:
+    """How many elements outside asides have that path."""
+    before = ["", *(path for path, _, _, _ in parts)]
+    return sum(path == element and starts and not aside and len(path) > len(last) for last, (path, _, starts, aside) in zip(before, parts))
+
+
 def main_text(page: str | None, elements: dict[str, int], texts: frozenset[str] = frozenset()) -> str:
     """Blocks of the main slot, joined by empty lines; `texts` are the template's own.
 
-    A page without its template's main slot is read by its own elements.
+    A page that does not have its template's main slot exactly once is read by its own elements.
     """
     if not page:
         return ""
     parts = read_page(page)
     main = main_path(elements)
-    if main is None or not any(path == main or path.startswith(main + "/") for path, _, _, _ in parts):
+    if main is None or _starts(parts, main) != 1:
         main = main_path({path: size for path, (n, size) in page_tokens(parts).items() if n == 1 and "#" not in path}) or ""
     marked = bool(MAIN.intersection(main.split("/")))
     blocks, block = [], []
@@ -244,7 +250,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """(host, elements, texts): each host's template.
 
-    `elements` maps the element paths that occur once a page to the length of their texts, `texts` lists
+    `elements` maps the element paths that occur once on most of their pages to the length of their texts, `texts` lists
     the texts that most pages share. Both are bounded by the size of a page, since each covers half the pages.
     Pages with the same content count once, so that copies of an article do not make it a template.
     """
@@ -258,7 +264,7 @@ def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> Da
     kept = counts.join(total, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("total"))
     is_text = F.contains("token", F.lit("#"))
     return kept.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.when(~is_text & (F.col("once") == F.col("pages")), F.struct("token", "size")))).alias("elements"),
+        F.map_from_entries(F.collect_list(F.when(~is_text & (2 * F.col("once") > F.col("pages")), F.struct("token", "size")))).alias("elements"),
         F.collect_list(F.when(is_text & (F.col("total") > 2), F.col("token"))).alias("texts"),
     )
 

@@ -161,3 +161,12 @@ def test_copies_of_an_article_are_no_template(spark):
     stories = ["One story under many addresses."] * 6 + ["Another story.", "A third one.", "And a fourth."]
     pages = [(f"http://h.org/{i}", page(text, i)) for i, text in enumerate(stories)]
     assert texts_of(spark, pages) == stories
+
+
+def test_one_listing_page_leaves_its_host_the_article(spark):
+    def page(*stories, after=""):
+        return f"<body><div>{''.join(f'<article><p>{story}</p></article>' for story in stories)}{after}</div></body>"
+
+    stories = [f"Story {'x' * i} is told here at some length." for i in range(1, 6)]
+    teasers = ["The first of two stories that this page lists.", "The second of two stories that this page lists."]
+    assert texts_of(spark, [("http://h.org/", page(*teasers)), *(("http://h.org/a", page(s, after=f"<p>{len(s)} readers</p>")) for s in stories)]) == ["\n\n".join(teasers), *stories]
