@@ -1,24 +1,29 @@
 """HTML extraction: deduce each host's page template and keep the text of its main slot.
 
 Elements and texts that occur equally often on each of a host's pages (they share
-an occurrence vector) form a class. Classes that cover most pages, nested by the
-elements' paths, are the template; what varies between them are the slots. The main slot is the
-template's article, or else the deepest container that holds most of the varying text. Vectors are
-compared by a sum over pages, so a host's pages are never brought together.
+an occurrence vector) form a class. Of the classes that cover most pages, those tokens are accepted that keep
+the class's order and stay in the same gap of the largest class, so that classes nest. They are the template;
+what varies between them are the slots. The main slot is the template's article, or else the deepest container
+that holds most of the slots' text. Vectors are compared by a sum over pages, so a host's pages are never
+brought together.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import saved
 from .url_rules import url_host
 from .words import text_slices
 
@@ -247,26 +252,91 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column(0).slice(a, b - a), content, pa.array(tokens, pa.list_(token))], ["host", "content", "tokens"])
 
 
+def longest_rising(places: list[int]) -> list[int]:
+    """Indices of a longest rising part of distinct numbers."""
+    if all(a < b for a, b in pairwise(places)):
+        return list(range(len(places)))
+    ends: list[int] = []  # the lowest last number of a rising part of each length
+    last: list[int] = []
+    before = []
+    for i, place in enumerate(places):
+        length = bisect_left(ends, place)
+        before.append(last[length - 1] if length else -1)
+        ends[length : length + 1], last[length : length + 1] = [place], [i]
+    found, i = [], last[-1]
+    while i >= 0:
+        found.append(i)
+        i = before[i]
+    return found[::-1]
+
+
+def class_gaps(tokens: list[str], classes: list[list[str]]) -> Iterator[tuple[str, int]]:
+    """(token, gap) of a page's tokens that keep their class's order; the gap is one of the first class, whose own tokens have -1."""
+    places = {token: i for i, token in enumerate(tokens)}
+    edges: list[int] = []
+    names: list[int] = []
+    for rank, members in enumerate(classes):
+        here = [(places[token], i) for i, token in enumerate(members) if token in places]
+        here = [here[i] for i in longest_rising([place for place, _ in here])] if here else []
+        if not rank:
+            edges, names = [place for place, _ in here], [i for _, i in here]
+        for place, i in here:
+            before = bisect_left(edges, place)
+            yield members[i], -1 if not rank else names[before - 1] + 1 if before else 0
+
+
+def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found: Counter[tuple[str, str, int]] = Counter()
+        for host, tokens, classes in zip(*(column.to_pylist() for column in batch.columns)):
+            found.update((host, token, gap) for token, gap in class_gaps(tokens, classes))
+        hosts, tokens, gaps = zip(*found) if found else ((), (), ())
+        columns = [pa.array(hosts, pa.string()), pa.array(tokens, pa.string()), pa.array(gaps, pa.int64()), pa.array(found.values(), pa.int64())]
+        yield pa.record_batch(columns, ["host", "token", "gap", "n"])
+
+
 def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """(host, elements, texts): each host's template.
 
-    `elements` maps the element paths that occur once on most of their pages to the length of their texts, `texts` lists
-    the texts that most pages share. Both are bounded by the size of a page, since each covers half the pages.
+    `elements` maps the element paths that occur once on most of their pages to the length of the slots' texts
+    in them, `texts` lists the template's texts. Both are bounded by the size of a page, since each covers half the pages.
     Pages with the same content count once, so that copies of an article do not make it a template.
     """
     read = pages.select(url_host(F.col(url)).alias("host"), F.col(page).alias("html"))
     found = read.mapInArrow(_tokens, "host string, content long, tokens array<struct<token: string, n: long, size: long>>")
-    found = found.where("size(tokens) > 0").dropDuplicates(["host", "content"])
-    tokens = found.select("host", F.inline("tokens"))
-    once = F.count_if(F.col("n") == 1)
-    counts = tokens.groupBy("host", "token").agg(F.count("*").alias("pages"), once.alias("once"), F.sum("size").alias("size"))
+    found = saved(found.where("size(tokens) > 0").dropDuplicates(["host", "content"]), "page-tokens")
     total = found.groupBy("host").agg(F.count("*").alias("total"))
-    kept = counts.join(total, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("total"))
+
+    tokens = found.select("host", "content", F.posexplode("tokens").alias("place", "t")).select("host", "content", "place", "t.*")
+    vectors = tokens.groupBy("host", "token").agg(
+        F.sum(F.xxhash64("content", "n").cast("decimal(38,0)")).alias("vector"),
+        F.count("*").alias("pages"),
+        F.count_if(F.col("n") == 1).alias("once"),
+        F.sum("size").alias("size"),
+        F.sum("place").alias("place"),  # on the same pages, tokens that keep their order have rising sums
+    )
     is_text = F.contains("token", F.lit("#"))
-    return kept.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.when(~is_text & (2 * F.col("once") > F.col("pages")), F.struct("token", "size")))).alias("elements"),
-        F.collect_list(F.when(is_text & (F.col("total") > 2), F.col("token"))).alias("texts"),
+    # Of one or two pages, nothing tells which texts are the template's.
+    frequent = vectors.join(total, "host").where((F.col("pages") >= TEMPLATE_SHARE * F.col("total")) & (~is_text | (F.col("total") > 2)))
+    frequent = saved(frequent.drop("total"), "template-tokens")
+    members = F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("members")
+    classes = frequent.groupBy("host", "vector", "pages").agg(members)
+    largest_first = F.sort_array(F.collect_list(F.struct("pages", F.size("members").alias("n"), "members")), False)["members"]
+    classes = classes.groupBy("host").agg(largest_first.alias("classes"))
+
+    gaps = found.join(classes, "host").select("host", F.col("tokens.token").alias("tokens"), "classes")
+    gaps = gaps.mapInArrow(_gaps, "host string, token string, gap long, n long").groupBy("host", "token", "gap").agg(F.sum("n").alias("n"))
+    steady = gaps.groupBy("host", "token").agg(F.max("n").alias("steady"))
+    template = frequent.join(steady, ["host", "token"]).where("2 * steady > pages").groupBy("host").agg(
+        F.collect_list(F.when(~is_text & (2 * F.col("once") > F.col("pages")), F.struct("token", "size"))).alias("elements"),
+        F.collect_list(F.when(is_text, F.struct("token", "size"))).alias("texts"),
     )
+    # What the template's own texts add to an element is no part of its slots.
+    def slots(element: Column) -> Column:
+        own = F.filter("texts", lambda t: F.translate(t["token"], "#", "/").startswith(F.concat(element["token"], F.lit("/"))))
+        return F.struct(element["token"], element["size"] - F.aggregate(own, F.lit(0).cast("long"), lambda sum_, t: sum_ + t["size"]))
+
+    return template.select("host", F.map_from_entries(F.transform("elements", slots)).alias("elements"), F.col("texts.token").alias("texts"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

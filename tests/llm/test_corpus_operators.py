@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from flowsurge.llm.near_duplicates import Similarity, part_signatures, similar_groups
-from flowsurge.llm.page_text import extract_main_text
+from flowsurge.llm.page_text import extract_main_text, longest_rising
 from flowsurge.llm.repeated_passages import remove_repeated_passages
 from flowsurge.llm.url_rules import judge_urls, rule_table
 
@@ -170,3 +170,26 @@ def test_one_listing_page_leaves_its_host_the_article(spark):
     stories = [f"Story {'x' * i} is told here at some length." for i in range(1, 6)]
     teasers = ["The first of two stories that this page lists.", "The second of two stories that this page lists."]
     assert texts_of(spark, [("http://h.org/", page(*teasers)), *(("http://h.org/a", page(s, after=f"<p>{len(s)} readers</p>")) for s in stories)]) == ["\n\n".join(teasers), *stories]
+
+
+def test_only_texts_that_keep_their_place_are_the_template(spark):
+    frame = ["About this site", "Chapter", "Notes", "All rights reserved"]
+    pages, stories = [], []
+    for i in range(8):
+        story = [f"Line {i} {part} of a story with its own words" for part in "abc"]
+        lines = [frame[0], story[0], frame[1], story[1], frame[2], story[2], frame[3]]
+        lines.insert(i % 8, "Yes.")
+        pages.append((f"http://h.org/{i}", f"<body><div>{''.join(f'<p>{line}</p>' for line in lines)}</div></body>"))
+        stories.append("\n\n".join(line for line in lines if line not in frame))
+    assert texts_of(spark, pages) == stories
+
+
+def test_longest_rising_part():
+    rng = random.Random(8)
+    for _ in range(100):
+        places = rng.sample(range(50), rng.randint(1, 9))
+        best = [1] * len(places)
+        for i, place in enumerate(places):
+            best[i] += max((best[j] for j in range(i) if places[j] < place), default=0)
+        found = [places[i] for i in longest_rising(places)]
+        assert found == sorted(found) and len(found) == max(best)
