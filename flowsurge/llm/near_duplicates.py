@@ -239,19 +239,8 @@ def _open_pairs(compared: DataFrame, like: Similarity) -> DataFrame:
     return left.join(right, same & ~(F.col("similar") & F.col("similar2")) & can_be).select("key", "key2").distinct()
 
 
-def similar_groups(docs: DataFrame, like: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_shingles, component_id) of each document; the component is the smallest key that links reach.
-
-    Words are runs without ASCII white space, with A-Z in lower case. A text with fewer
-    words than a shingle has its whole word sequence as its one shingle. Texts without words,
-    and NULL ones, link with nothing. Rows that share a key count as one document
-    when links are followed; rows without a key stay alone, with a NULL component.
-    """
-    kind = docs.schema[key].dataType.simpleString()
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    known = texts.where("key IS NOT NULL")
-    sets = saved(_describe(texts, kind, like), "shingle-sets")
-
+def _links(known: DataFrame, sets: DataFrame, kind: str, like: Similarity) -> DataFrame:
+    """(a, b) pairs that connect all similar documents, given (key, text) with one text a key, and their described sets."""
     alike = sets.where("size > 0 AND key IS NOT NULL").groupBy("a", "b", "size").agg(F.min("key").alias("same"), F.count("*").alias("n")).where("n > 1")
     copies = saved(sets.join(alike, ["a", "b", "size"]).where("key > same").select("key", "same").distinct(), "copies")
 
@@ -274,7 +263,30 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), key: str =
     found = _open_pairs(compared, like).join(one, "key").join(other, "key2")
     found = found.where(_is_similar(F.col("size") + F.col("size2"), _n_apart("differ", "differ2"), like))
 
-    links = copies.toDF("a", "b").unionAll(compared.where("similar").select("key", "centre")).unionAll(found.select("key", "key2"))
+    return copies.toDF("a", "b").unionAll(compared.where("similar").select("key", "centre")).unionAll(found.select("key", "key2"))
+
+
+def similar_groups(docs: DataFrame, like: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_shingles, component_id) of each document; the component is the smallest key that links reach.
+
+    Words are runs without ASCII white space, with A-Z in lower case. A text with fewer
+    words than a shingle has its whole word sequence as its one shingle. Texts without words,
+    and NULL ones, link with nothing. Rows that share a key count as one document
+    when links are followed, and each of their texts can link; rows without a key stay alone, with a NULL component.
+    """
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    known = texts.where("key IS NOT NULL")
+    sets = saved(_describe(texts, kind, like), "shingle-sets")
+
+    mark = F.struct("a", "b", "size")
+    several = sets.where("key IS NOT NULL").groupBy("key").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).where("low <> high")
+    if several.isEmpty():
+        links = _links(known, sets, kind, like)
+    else:  # each text of a key is compared under a name of its own
+        named = known.select(F.struct("key", F.xxhash64("text").alias("text")).alias("key"), "text")
+        own = named.schema["key"].dataType.simpleString()
+        links = _links(named, saved(_describe(named, own, like), "shingle-sets"), own, like).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
     components = connected_components(links).withColumnRenamed("node", "key")
     return sets.join(components, "key", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")

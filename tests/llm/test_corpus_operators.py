@@ -51,6 +51,15 @@ def test_groups_match_all_pairs(spark, k, percent):
     assert similar_groups(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_every_text_of_a_repeated_key_links(spark):
+    rng = random.Random(9)
+    base = [[f"w{rng.randint(0, 5000)}" for _ in range(80)] for _ in range(4)]
+    near = [" ".join([*words[:-1], "end"]) for words in base]
+    rows = [(50, " ".join(words)) for words in base] + [(10 + i, text) for i, text in enumerate(near)] + [(60, "quite another text of six words")]
+    found = {(r.doc_id, r.component_id) for r in similar_groups(documents(spark, rows), Similarity(3, 90)).collect()}
+    assert found == {(50, 10), (10, 10), (11, 10), (12, 10), (13, 10), (60, 60)}
+
+
 @pytest.mark.parametrize("percent", [50, 67, 80, 90])
 def test_similar_sets_always_share_a_signature(percent):
     """Random sets, made up for the test, that differ by as much as the similarity allows, or less."""
