@@ -20,6 +20,7 @@ from .pieces import Pieces, decode_pieces, encode_pieces, load_pieces
 from .quality_classifier import Model, fit, quality_score
 from .quality_rules import text_rules
 from .repeated_passages import remove_repeated_passages
+from .source_mixing import Schedule, mix_sources
 from .token_lengths import length_table, load_ranks, token_count
 from .url_rules import judge_urls, rule_table
 
@@ -31,6 +32,13 @@ URL_RULES = (
     ("block", "com/de/"),
 )
 
+# Weights 3, 1 and 2: the first kind of source fades, the second grows, the third stays.
+CURRICULUM = (
+    Schedule(((0, 4.0), (1, 2.0))),
+    Schedule(((0, 0.5), (1, 1.5))),
+    Schedule(((0, 2.0), (1, 2.0))),
+)
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -112,14 +120,15 @@ def _listed(spans: Column, rules: tuple[secrets.Rule, ...]) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["rank"]], s["start"], s["end"])), ",")
 
 
+def _count_of(rank: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the base kinds of secrets in each document, a digest of their spans, and all spans as text."""
     rules, base = secrets.BASE_RULES + secrets.MORE_RULES, len(secrets.BASE_RULES)
     found = secrets.find_secrets(_table(spark, tables_dir, "documents"), rules)
-    counts = [
-        F.size(F.filter("spans", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{rule.kind}")
-        for rank, rule in enumerate(secrets.BASE_RULES)
-    ]
+    counts = [_count_of(rank).alias(f"n_{rule.kind}") for rank, rule in enumerate(secrets.BASE_RULES)]
     digest = F.sha2(_listed(F.filter("spans", lambda s: s["rank"] < base), rules), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), _listed(F.col("spans"), rules).alias("spans"))
 
@@ -129,3 +138,13 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = _table(spark, tables_dir, "documents")
     return length_table(docs.select(token_count(F.col("text"), ranks).alias("n_tokens")))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, size, source_size, target, taken, positions): the words that the mix takes of each document, by first use."""
+    mixed = mix_sources(_table(spark, tables_dir, "documents"), CURRICULUM, share=1.5, most_uses=2)
+    taken = F.aggregate("uses", F.lit(0).cast("long"), lambda words, use: words + use["words"])
+    positions = F.col("uses.position")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), positions.alias("positions")).orderBy(
+        F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"
+    )
