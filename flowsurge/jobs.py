@@ -404,7 +404,6 @@ def missing_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.missing_ips(lists, report_plan.window_ip_traffic(t, lists))
 
 
-
 # --- summaries ---------------------------------------------------------------------------
 
 
@@ -432,6 +431,12 @@ def late_flow_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fl.late_flow_share(_t(spark, tables_dir).flows)
 
 
+def daily_traffic_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow records and bytes of each day by the step of the daily traffic job that drops them."""
+    t = _t(spark, tables_dir)
+    return rates.traffic_audit(t.flows, t.flow_scale, t.suspect_asn, t.routers, daily_plan.DAILY_LATE_DAYS)
+
+
 def detection_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the detector against uploaded lists, per pair of thresholds."""
     t = _t(spark, tables_dir)

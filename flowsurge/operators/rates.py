@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
 from flowsurge.operators.flows import (
+    counting_routers,
     dotted_addresses,
     network_lookup,
     scale_lookup,
     semi_routers,
     semi_suspect_asn,
     vpn_lookup,
+    watched_networks,
+    with_source_address,
 )
 from flowsurge.session import broadcast_if_small
 
@@ -108,3 +111,62 @@ def bucket_volumes(
     return enrich_volumes(summed, flow_scale, suspect_asn, vpn_ips).select(
         "timestamp", "ip", "asn", "as_name", "analyse", "vpn", "vpn_name", "gigabits"
     )
+
+
+def traffic_audit(
+    flows: DataFrame,
+    flow_scale: DataFrame,
+    suspect_asn: DataFrame,
+    routers: DataFrame,
+    late_days: int = 1,
+    min_gbps_day: float = HEAVY_SENDER_MIN_GBPS_DAY,
+) -> DataFrame:
+    """What becomes of every flow record in the daily traffic: (bf_date, outcome, flows, in_bytes).
+
+    The outcome is the first step that drops the flow: `late` (stored outside its
+    start day and the `late_days` after it), `router`, `network`, `address`, `scale` (no factor
+    for its bucket) or `light` (its network and address send too little that day);
+    otherwise it is `kept`. Flows and bytes add up to the whole table's.
+
+    Flows are read once. Dropped ones collapse to a row per day and step before the shuffle,
+    the others to one per bucket, network and address.
+    """
+    nets = broadcast_if_small(watched_networks(suspect_asn).select(F.col("asn").alias("watched_asn")))
+    edge = broadcast_if_small(counting_routers(routers))
+    f = with_source_address(flows).withColumn("bf_date", C.utc_date("first_switched"))
+    f = f.join(nets, f["src_asn"] == nets["watched_asn"], "left")
+    f = f.join(edge, f["exporter_ipv4_address"] == edge["router_ip"], "left")
+    lag = F.datediff("partition_date", "bf_date")
+    dropped = (
+        F.when(~lag.between(0, late_days), "late")
+        .when(F.col("router_ip").isNull(), "router")
+        .when(F.col("watched_asn").isNull(), "network")
+        .when(~F.coalesce(C.is_dotted("ip"), F.lit(False)), "address")
+    )
+    passed = F.col("dropped").isNull()
+    summed = (
+        f.withColumn("dropped", dropped)
+        .groupBy(
+            "bf_date",
+            "dropped",
+            F.when(passed, F.col("src_asn")).alias("asn"),
+            F.when(passed, F.col("ip")).alias("ip"),
+            F.when(passed, C.time_bucket("first_switched")).alias("bucket"),
+        )
+        .agg(F.count("*").alias("flows"), F.sum("in_bytes").alias("in_bytes"))
+    )
+    scaled = summed.join(scale_lookup(flow_scale), "bucket", "left")
+    without_scale = passed & F.col("scale").isNull()
+    by_sender = (
+        scaled.withColumn("dropped", F.when(without_scale, "scale").otherwise(F.col("dropped")))
+        .groupBy("bf_date", "dropped", "asn", "ip")
+        .agg(
+            F.sum("flows").alias("flows"),
+            F.sum("in_bytes").alias("in_bytes"),
+            F.sum(C.bytes_to_gbps("in_bytes", "scale")).alias("gbps_day"),
+        )
+    )
+    kept = F.when(C.above("gbps_day", min_gbps_day), "kept").otherwise("light")
+    return by_sender.groupBy("bf_date", F.coalesce("dropped", kept).alias("outcome")).agg(
+        F.sum("flows").alias("flows"), F.sum("in_bytes").alias("in_bytes")
+    )

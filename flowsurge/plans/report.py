@@ -28,7 +28,15 @@ from flowsurge.plans.daily import (
     write_daily_traffic,
 )
 from flowsurge.session import broadcast_if_small
-from flowsurge.sources.ip_lists import parse_ip_lists, warn_rejected, write_ip_lists
+from flowsurge.sources.files import move_files
+from flowsurge.sources.ip_lists import (
+    find_list_files,
+    kickoff_names,
+    parse_ip_lists,
+    read_list_files,
+    warn_rejected,
+    write_ip_lists,
+)
 from flowsurge.sources.report_table import append_report, read_report_table, replace_kickoffs
 from flowsurge.sources.scans import flows_of_windows, window_partition_days
 from flowsurge.sources.tables import Tables
@@ -142,6 +150,28 @@ def load_match_report(
     return read_report_table(spark, table)
 
 
+def report_chosen_lists(
+    spark: SparkSession, t: Tables, folder: str, names: list[str], table: str, processed: str, missing_folder: str | None = None
+) -> DataFrame:
+    """Report the list files of exactly these `names` in `folder`, and move them to `processed`.
+
+    Either all of them are reported or none: a name that is unusable, missing or that several files
+    have raises ValueError before anything changes (see `find_list_files`). Each file alone is its
+    kick-off's list. Those kick-offs are replaced in `table`; other kick-offs and files stay as
+    they are. Files move only after the load, so a run that fails can be repeated.
+    Returns the whole resulting table.
+    """
+    files = find_list_files(spark, folder, names)
+    if files:
+        lists = parse_ip_lists(read_list_files(spark, list(files.values()))).checkpoint()
+        kickoffs = kickoff_names(spark.createDataFrame([(n,) for n in files], "file_name string"))
+        lists = kickoffs.select("ko_timestamp").join(lists, "ko_timestamp", "left")  # an empty file clears its kick-off
+        report = build_reports(spark, t, lists, missing_folder)
+        replace_kickoffs(spark, report, kickoffs, table)
+        move_files(spark, [(path, f"{processed.rstrip('/')}/{name}") for name, path in files.items()])
+    return read_report_table(spark, table)
+
+
 def append_match_report(
     spark: SparkSession, t: Tables, lines: DataFrame, table: str, missing_folder: str | None = None
 ) -> DataFrame:

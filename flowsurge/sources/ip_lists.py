@@ -11,7 +11,9 @@ header is itself a row of the list, a kick-off without suspects still gets its
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,9 +76,9 @@ def warn_rejected(lines: DataFrame) -> list[str]:
     return names
 
 
-def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every list file in `folder` as (file_name, line)."""
-    return spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+def read_list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of list files, or of every one in a folder, as (file_name, line)."""
+    return spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def list_lines(suspects: DataFrame, kickoffs: DataFrame) -> DataFrame:
@@ -112,6 +114,35 @@ def read_back_lists(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.where(F.col("position") > 0).select("list_name", "position", "ip")
 
 
+def find_list_files(spark: SparkSession, folder: str, names: list[str]) -> dict[str, str]:
+    """Path of each named list file in `folder` or the folders below it, as {name: path}; no names, no files.
+
+    Raises ValueError, before anything is read, for a name that gives no zoned kick-off, that
+    shares its kick-off with another one, or that no file or several have. Only files with a wanted
+    name are listed.
+    """
+    names = sorted(set(names))
+    if not names:
+        return {}
+    kickoffs: dict[dt.datetime | None, list[str]] = {}
+    for row in kickoff_names(spark.createDataFrame([(n,) for n in names], "file_name string")).collect():
+        kickoffs.setdefault(row.ko_timestamp, []).append(row.file_name)
+    if None in kickoffs:
+        raise ValueError(f"address lists whose names give no kick-off: {', '.join(sorted(kickoffs[None]))}")
+    same = [sorted(group) for group in kickoffs.values() if len(group) > 1]
+    if same:
+        raise ValueError(f"address lists for the same kick-off: {'; '.join(', '.join(group) for group in sorted(same))}")
+    # The names are known to hold no characters with a meaning in patterns. Empty files are listed too.
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"{{{','.join(names)}}}").text(folder)
+    paths: dict[str, list[str]] = {name: [] for name in names}
+    for path in map(unquote, files.inputFiles()):
+        paths[path.rpartition("/")[2]].append(path)
+    faults = [f"{name} ({len(found)} files)" for name, found in paths.items() if len(found) != 1]
+    if faults:
+        raise ValueError(f"address lists that no file or several have: {', '.join(faults)}")
+    return {name: found[0] for name, found in paths.items()}
+
+
 def require_lists(lines: DataFrame, names: list[str]) -> DataFrame:
     """The lines of the requested list files; raises ValueError naming any requested file that is absent.
 
