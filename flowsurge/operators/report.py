@@ -34,16 +34,16 @@ def collapse_buckets(window_traffic: DataFrame, *more: F.Column) -> DataFrame:
     )
 
 
-def _between(ts: str, lo_minutes: int, hi_minutes: int) -> F.Column:
-    ko = F.col("ko_timestamp")
-    return (F.col(ts) >= ko + C.minutes(lo_minutes)) & (F.col(ts) < ko + C.minutes(hi_minutes))
+def _between(ts: str | F.Column, lo_minutes: int, hi_minutes: int) -> F.Column:
+    at, ko = F.col(ts) if isinstance(ts, str) else ts, F.col("ko_timestamp")
+    return (at >= ko + C.minutes(lo_minutes)) & (at < ko + C.minutes(hi_minutes))
 
 
-def in_baseline(ts: str = "timestamp") -> F.Column:
+def in_baseline(ts: str | F.Column = "timestamp") -> F.Column:
     return _between(ts, BASELINE_START_MINUTES, BASELINE_END_MINUTES)
 
 
-def in_match(ts: str = "timestamp") -> F.Column:
+def in_match(ts: str | F.Column = "timestamp") -> F.Column:
     return _between(ts, 0, MATCH_END_MINUTES)
 
 
