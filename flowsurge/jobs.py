@@ -23,6 +23,7 @@ from flowsurge.operators import scoring
 from flowsurge.operators import series
 from flowsurge.operators.ordering import sort_daily_traffic as number_daily_traffic
 from flowsurge.plans import daily as daily_plan
+from flowsurge.plans import learned
 from flowsurge.plans import report as report_plan
 from flowsurge.session import work_dir
 from flowsurge.sources import ip_lists
@@ -443,3 +444,9 @@ def detection_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = daily_plan.match_days(t.flows, t.fixtures, SEASON)
     slots = daily_plan.kickoff_windows(t.fixtures, SEASON, days)
     return daily_plan.detection_backtest(daily_plan.daily_ip_traffic(t, days), slots, _lists(t))
+
+
+def learned_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses of later match days by the probability of being listed, learned from earlier lists."""
+    t = _t(spark, tables_dir)
+    return learned.learned_detection(_pivot(t), _season_slots(t), _lists(t))

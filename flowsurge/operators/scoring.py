@@ -50,14 +50,14 @@ def rise_count(paired: DataFrame, rise_min: float = RISE_MIN) -> DataFrame:
     )
 
 
-def rank_within_kickoff(scores: DataFrame) -> DataFrame:
-    """Add `rank`: 1 + rows of the kick-off with a higher score, or the same score and a smaller ip.
+def rank_within_kickoff(scores: DataFrame, score: str = "rise_count") -> DataFrame:
+    """Add `rank`: 1 + rows of the kick-off with a higher `score`, or the same score and a smaller ip.
 
     Rows get exact positions in (kick-off, score descending, ip) order from a
     distributed sort; a kick-off's ranks are its positions minus its first
     one, so no kick-off is ranked in a single task.
     """
-    pos = global_positions(scores, ["ko_timestamp", F.col("rise_count").desc(), "ip"], "_pos")
+    pos = global_positions(scores, ["ko_timestamp", F.col(score).desc(), "ip"], "_pos")
     # One row per kick-off.
     first = F.broadcast(pos.groupBy("ko_timestamp").agg(F.min("_pos").alias("_first")))
     return (
