@@ -8,6 +8,7 @@ written as byte pieces, so decoding gives back any text exactly.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from array import array
@@ -17,12 +18,17 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from .words import text_slices
+
 SPACE = "▁"  # stands for a space in pieces
-REMEMBERED = 600_000  # segmented chunks a task keeps for reuse; it starts afresh beyond
+REMEMBERED_BYTES = 24 << 20  # of segmented chunks that a task keeps for reuse; it starts afresh beyond
+ENTRY_BYTES = 150  # of a chunk besides its text and ids
+IDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -73,6 +79,7 @@ class Segmenter:
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in pieces.scores)
         self.chunks = re.compile(r"(?s).+" if crossing else r" *[^ ]+| +")
         self.known: dict[str, array] = {}
+        self.known_bytes = 0
 
     def encode(self, text: str) -> array:
         """Piece ids of a text. As is usual for these models, a space is put before it."""
@@ -83,9 +90,15 @@ class Segmenter:
         return ids
 
     def _remember(self, chunk: str) -> array:
-        if len(self.known) >= REMEMBERED:
+        found = self.segment(chunk)
+        size = ENTRY_BYTES + len(chunk.encode()) + 4 * len(found)
+        if size > REMEMBERED_BYTES // 100:  # a text without spaces
+            return found
+        if self.known_bytes + size > REMEMBERED_BYTES:
             self.known.clear()
-        found = self.known[chunk] = self.segment(chunk)
+            self.known_bytes = 0
+        self.known[chunk] = found
+        self.known_bytes += size
         return found
 
     def segment(self, chunk: str) -> array:
@@ -142,9 +155,10 @@ def encode_pieces(text: Column, pieces: Pieces) -> Column:
         segmenter = Segmenter(pieces)
         for batch in batches:
             ids, ends = array("i"), [0]
-            for text in batch.to_pylist():
-                ids.extend(segmenter.encode(text or ""))
-                ends.append(len(ids))
+            for start, end in text_slices(batch):
+                for text in batch.slice(start, end - start).to_pylist():
+                    ids.extend(segmenter.encode(text or ""))
+                    ends.append(len(ids))
             yield pa.ListArray.from_arrays(
                 pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)), mask=batch.is_null()
             )
@@ -153,13 +167,27 @@ def encode_pieces(text: Column, pieces: Pieces) -> Column:
 
 
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
-    """Text of each list of piece ids; NULL for NULL. Ids outside the vocabulary raise KeyError."""
+    """Text of each list of piece ids; NULL for NULL. Ids outside the vocabulary raise an error."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in pieces.scores.items()}
         spelled |= {i: bytes([b]) for b, i in enumerate(pieces.bytes_)}
+        table = pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(spelled.__getitem__, ids))[1:].decode() for ids in batch.to_pylist()]
-            yield pa.array(texts, pa.string())
+            yield pa.concat_arrays([pa.array([], pa.string()), *_decoded(batch, table)])
 
     return F.arrow_udf(decode, "string")(ids)
+
+
+def _decoded(lists: pa.ListArray, table: pa.Array) -> Iterator[pa.Array]:
+    """Texts of lists of ids, whose bytes `table` has, about IDS_AT_ONCE ids at a time; the first space goes."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // IDS_AT_ONCE)) + 1
+    for start, end in itertools.pairwise([0, *cuts.tolist(), len(lists)]):
+        part = lists.slice(start, end - start)
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes[start:end])]), pa.int32())
+        spelled = table.take(part.flatten())
+        if spelled.null_count:
+            raise ValueError("ids outside the vocabulary")
+        texts = pc.binary_slice(pc.binary_join(pa.ListArray.from_arrays(ends, spelled), b""), 1)
+        yield pc.if_else(part.is_valid(), texts.cast(pa.string()), None)

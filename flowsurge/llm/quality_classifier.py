@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .words import text_slices
+
 DICTIONARY_BYTES = 112_640
 PIECE_BYTES = 2_000
 LEVEL = 3
@@ -106,30 +108,40 @@ def fit_texts(texts: list[str | None], good: list[int]) -> Model:
     return Model(*dictionaries, centre, spread, _logistic((x - centre) / spread, marks[~build].astype(float)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Model:
-    """Fit on at most `max_rows` labelled documents, half of them (at most) of either quality.
+def _drawn(labels: DataFrame, counts: dict[int, int], at_most: int) -> DataFrame:
+    """About `at_most` labels of either quality, drawn by a hash of doc_id; `counts` says how many there are."""
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
+    share = F.when(F.col("quality") == 1, at_most / max(1, counts.get(1, 0))).otherwise(at_most / max(1, counts.get(0, 0)))
+    return labels.where(drawn < share)
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Model | None:
+    """Fit on about `max_rows` labelled documents, half of them (at most) of either quality.
 
-    `labels` has (doc_id, quality); rows with a NULL in either are ignored.
-    Rows are chosen by a hash of doc_id, so reruns choose the same. The bound
-    makes the join's labelled side and the texts brought to the driver small.
+    `labels` has (doc_id, quality), 1 for good and 0 for bad; other rows are ignored. A
+    hash of doc_id chooses rows, so reruns choose the same. The bound makes the labelled side of
+    the join and the texts brought to the driver small. Without labelled texts of both kinds,
+    empty tables among them, there is no model: None.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
-    halves = [
-        known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows // 2) for q in (0, 1)
-    ]
-    chosen = F.broadcast(halves[0].unionByName(halves[1]))
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
+    counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
+    chosen = F.broadcast(_drawn(known, counts, max_rows // 2))
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "quality").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return fit_texts(rows["text"].to_pylist(), rows["quality"].to_pylist())
+    quality = rows["quality"].to_pylist()
+    return fit_texts(rows["text"].to_pylist(), quality) if len(set(quality)) == 2 else None
 
 
-def quality_score(text: Column, model: Model) -> Column:
-    """Probability from 0 to 1 that a text is good; NULL counts as an empty text."""
+def quality_score(text: Column, model: Model | None) -> Column:
+    """Probability from 0 to 1 that a text is good; NULL counts as an empty text. Without a model it is one half."""
+    if model is None:
+        return F.lit(0.5)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codecs = _codecs(model.good, model.bad)
         for batch in batches:
-            x = (_features(_sizes(batch.to_pylist(), codecs)) - model.centre) / model.spread
+            sizes = [_sizes(batch.slice(a, b - a).to_pylist(), codecs) for a, b in text_slices(batch)]
+            x = (_features(np.concatenate([np.zeros((0, 3)), *sizes])) - model.centre) / model.spread
             yield pa.array(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))))
 
     return F.arrow_udf(score, "double")(text)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from .words import Words, text_slices, words_of
 
-# From this many UTF-8 bytes on: lowest and highest ratio of plain to compressed size.
-BANDS = [(0, 0.0, 3.0), (100, 0.8, 3.0), (400, 1.25, 3.5), (1600, 1.45, 4.0), (12800, 1.55, 5.0)]
+# From this many UTF-8 bytes on: lowest and highest ratio of plain to compressed size. The lowest lies
+# just under what good prose gives. Base64 stays below it from 400 bytes on, hexadecimal digits from 3,200.
+BANDS = [(0, 0.0, 3.0), (150, 1.1, 3.0), (400, 1.35, 3.5), (800, 1.5, 3.5), (1600, 1.75, 4.0), (3200, 1.95, 4.0), (12800, 2.15, 5.0)]
 CHUNK_BYTES = 2048
 # A text is rejected when more than this share of its chunks lies outside the band.
 MAX_BAD_CHUNKS = 0.4

@@ -96,7 +96,7 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> Model:
+def quality_model(docs: DataFrame, labels: DataFrame) -> Model | None:
     """The quality classifier, fitted on labels that are not held out."""
     return fit(docs, labels.where(~is_held_out(F.col("doc_id"))))
 

@@ -8,6 +8,7 @@ tokens remain when every document is cut there.
 from __future__ import annotations
 
 import base64
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import saved
+from .words import text_slices
+
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTHS_A_BLOCK = 1024
@@ -32,7 +36,8 @@ def token_count(text: Column, ranks: dict[bytes, int]) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            yield pa.array([len(encoding.encode_ordinary(x)) if x else 0 for x in batch.to_pylist()], pa.int64())
+            texts = itertools.chain.from_iterable(batch.slice(a, b - a).to_pylist() for a, b in text_slices(batch))
+            yield pa.array([len(encoding.encode_ordinary(x)) if x else 0 for x in texts], pa.int64())
 
     return F.arrow_udf(count, "long")(text)
 
@@ -49,12 +54,9 @@ def length_table(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
 
     Lengths are summed within blocks and blocks among each other, so no task holds all lengths.
     """
-    counted = (
-        lengths.where(F.col(length).isNotNull())
-        .groupBy(F.col(length).cast("long").alias("n_tokens"))
-        .agg(F.count("*").alias("n_docs"))
-        .withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_A_BLOCK))
-    )
+    # Written once, as it is read twice. NULL lengths count 0, which unlike a filter on the length needs no second encoding.
+    histogram = lengths.groupBy(F.col(length).cast("long").alias("n_tokens")).agg(F.count(length).alias("n_docs")).where("n_docs > 0")
+    counted = saved(histogram, "lengths").withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_A_BLOCK))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     blocks = (

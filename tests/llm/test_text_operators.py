@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import os
 import random
 import re
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from flowsurge.llm import decontamination, pieces, quality_classifier, quality_rules, secrets, token_lengths
@@ -71,6 +73,19 @@ def test_quality_rules_match_plain_counts(spark):
     assert found[7].kept and not found[9].kept
 
 
+def test_encoded_data_is_no_prose():
+    codec = zstandard.ZstdCompressor(level=3)
+
+    def keeps(text, width):
+        return quality_rules.compression(" ".join(text[i : i + width] for i in range(0, len(text), width)).encode(), codec)[2]
+
+    rng = random.Random(8)
+    for size in (450, 900, 1200, 4000, 15_000, 40_000):
+        for width in (6, 76):
+            assert not keeps(base64.b64encode(rng.randbytes(size * 3 // 4)).decode(), width)
+            assert size < 4000 or not keeps(rng.randbytes(size // 2).hex(), width)
+
+
 def test_classifier_tells_held_out_texts_apart(spark):
     rng = random.Random(3)
     good = [prose(rng, rng.randint(30, 120)) for _ in range(300)]
@@ -79,6 +94,8 @@ def test_classifier_tells_held_out_texts_apart(spark):
     docs = table(spark, rows + ["", None])
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)] + [(None, 1), (5000, None)], "doc_id long, quality int")
     model = quality_classifier.fit(docs, labels)
+    assert quality_classifier.fit(docs, labels.where("quality = 1")) is None and quality_classifier.fit(docs.limit(0), labels) is None
+    assert {r[0] for r in docs.select(quality_classifier.quality_score(F.col("text"), None)).collect()} == {0.5}
     scores = {r.doc_id: r.s for r in docs.select("doc_id", quality_classifier.quality_score(F.col("text"), model).alias("s")).collect()}
     assert len(scores) == 602 and all(0 <= s <= 1 for s in scores.values())
     assert sum((scores[i] >= 0.5) == (i % 2 == 0) for i in range(400, 600)) >= 190
@@ -150,3 +167,5 @@ def test_length_table_answers_for_every_limit(spark):
     ranks = token_lengths.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     counts = table(spark, [None, "", "hello world"]).orderBy("doc_id").select(token_lengths.token_count(F.col("text"), ranks))
     assert [r[0] for r in counts.collect()] == [0, 0, 2]
+    once = token_lengths.length_table(table(spark, ["a b"]).select(token_lengths.token_count(F.col("text"), ranks).alias("n_tokens")))
+    assert "ArrowEvalPython" not in once._jdf.queryExecution().toString()  # texts are encoded before, and only once
