@@ -4,8 +4,8 @@ Elements and texts that occur equally often on each of a host's pages (they shar
 an occurrence vector) form a class. Of the classes that cover most pages, those tokens are accepted that keep
 the class's order and stay in the same gap of the largest class, so that classes nest. They are the template;
 what varies between them are the slots. The main slot is the template's article, or else the deepest container
-that holds most of the slots' text. Vectors are compared by a sum over pages, so a host's pages are never
-brought together.
+that holds most of the slots' text. The template's texts are left out of it, such as an advert that all articles of a
+host carry. Vectors are compared by a sum over pages, so a host's pages are never brought together.
 """
 
 from __future__ import annotations
@@ -23,12 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import saved
+from ..session import broadcast_if_small, saved
 from .url_rules import url_host
 from .words import text_slices
 
 # Share of a host's pages that a class must cover to be part of its template.
 TEMPLATE_SHARE = 0.5
+# Texts inside articles may repeat because articles do. They need this share, and this many pages that differ.
+ARTICLE_SHARE, ARTICLE_PAGES = 0.8, 5
+# Parts that a host's pages are dealt to where the templates are too many to be sent everywhere.
+PARTS = 64
 # Share of the varying text that the main slot must hold where no element is marked as the article.
 MAIN_SHARE = 0.7
 
@@ -175,11 +179,13 @@ def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
     return [(path, text, starts, is_aside[aside]) for path, text, starts, aside in parts]
 
 
-def page_tokens(parts: list[tuple[str, str, bool, bool]]) -> dict[str, tuple[int, int]]:
-    """What may belong to a template, in order: how often each element path and each outer text occurs, and its text's length.
+def text_token(path: str, text: str) -> str:
+    """A text and where it stands, for comparison with other pages."""
+    return f"{path}#{blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
 
-    Texts inside an article are content whatever their number, and are left out.
-    """
+
+def page_tokens(parts: list[tuple[str, str, bool, bool]]) -> dict[str, tuple[int, int]]:
+    """What may belong to a template, in order: how often each element path and each text occurs, and its text's length."""
     found: dict[str, list[int]] = {}
     last = ""
     for path, text, starts, aside in parts:
@@ -190,10 +196,9 @@ def page_tokens(parts: list[tuple[str, str, bool, bool]]) -> dict[str, tuple[int
             names = path.split("/")
             for depth in range(2, len(names) + 1):
                 found.setdefault("/".join(names[:depth]), [0, 0])[1] += len(text)
-            if not MAIN.intersection(names):
-                token = found.setdefault(f"{path}#{text}", [0, 0])
-                token[0] += 1
-                token[1] += len(text)
+            token = found.setdefault(text_token(path, text), [0, 0])
+            token[0] += 1
+            token[1] += len(text)
     return {token: (n, size) for token, (n, size) in found.items()}
 
 
@@ -224,14 +229,13 @@ def main_text(page: str | None, elements: dict[str, int], texts: frozenset[str]
     main = main_path(elements)
     if main is None or _starts(parts, main) != 1:
         main = main_path({path: size for path, (n, size) in page_tokens(parts).items() if n == 1 and "#" not in path}) or ""
-    marked = bool(MAIN.intersection(main.split("/")))
     blocks, block = [], []
     for path, text, starts, aside in [*parts, ("", "", True, False)]:
         if starts:
             blocks.append(" ".join(html.unescape("".join(block)).split()))
             block = []
         elif not aside and (path == main or path.startswith(main + "/")):
-            if marked or f"{path}#{' '.join(text.split())}" not in texts:
+            if not texts or text_token(path, " ".join(text.split())) not in texts:
                 block.append(text)
     return "\n\n".join(filter(None, blocks))
 
@@ -295,6 +299,15 @@ def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["host", "token", "gap", "n"])
 
 
+def _with_host(pages: DataFrame, of_host: DataFrame, how: str) -> DataFrame:
+    """Pages with a row of their host. A large host's pages are dealt to several tasks if the rows are too many to be sent to all."""
+    small = broadcast_if_small(of_host)
+    if small is not of_host:
+        return pages.join(small, "host", how)
+    parts = of_host.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return pages.withColumn("part", F.pmod(F.xxhash64(*pages.columns), F.lit(PARTS)).cast("int")).join(parts, ["host", "part"], how).drop("part")
+
+
 def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """(host, elements, texts): each host's template.
 
@@ -316,15 +329,22 @@ def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> Da
         F.sum("place").alias("place"),  # on the same pages, tokens that keep their order have rising sums
     )
     is_text = F.contains("token", F.lit("#"))
+    in_article = F.col("token").rlike(f"/({'|'.join(sorted(MAIN))})[/#]")
+    share = F.col("pages") / F.col("total")
     # Of one or two pages, nothing tells which texts are the template's.
-    frequent = vectors.join(total, "host").where((F.col("pages") >= TEMPLATE_SHARE * F.col("total")) & (~is_text | (F.col("total") > 2)))
+    is_frequent = (
+        F.when(~is_text, share >= TEMPLATE_SHARE)
+        .when(in_article, (share >= ARTICLE_SHARE) & (F.col("total") >= ARTICLE_PAGES))
+        .otherwise((share >= TEMPLATE_SHARE) & (F.col("total") > 2))
+    )
+    frequent = vectors.join(broadcast_if_small(saved(total, "page-counts")), "host").where(is_frequent)
     frequent = saved(frequent.drop("total"), "template-tokens")
     members = F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("members")
     classes = frequent.groupBy("host", "vector", "pages").agg(members)
     largest_first = F.sort_array(F.collect_list(F.struct("pages", F.size("members").alias("n"), "members")), False)["members"]
     classes = classes.groupBy("host").agg(largest_first.alias("classes"))
 
-    gaps = found.join(classes, "host").select("host", F.col("tokens.token").alias("tokens"), "classes")
+    gaps = _with_host(found, saved(classes, "template-classes"), "inner").select("host", F.col("tokens.token").alias("tokens"), "classes")
     gaps = gaps.mapInArrow(_gaps, "host string, token string, gap long, n long").groupBy("host", "token", "gap").agg(F.sum("n").alias("n"))
     steady = gaps.groupBy("host", "token").agg(F.max("n").alias("steady"))
     template = frequent.join(steady, ["host", "token"]).where("2 * steady > pages").groupBy("host").agg(
@@ -347,7 +367,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     without a host share one template. Repeated rows stay repeated.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), url_host(F.col(url)).alias("host"), F.col(page).alias("html"))
-    joined = rows.join(host_templates(pages, url, page), "host", "left").select("key", "url", "html", "elements", "texts")
+    joined = _with_host(rows, saved(host_templates(pages, url, page), "templates"), "left").select("key", "url", "html", "elements", "texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

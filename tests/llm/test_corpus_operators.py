@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from flowsurge.llm import page_text
 from flowsurge.llm.near_duplicates import Similarity, part_signatures, similar_groups
 from flowsurge.llm.page_text import extract_main_text, longest_rising
 from flowsurge.llm.repeated_passages import remove_repeated_passages
@@ -193,6 +194,26 @@ def test_only_texts_that_keep_their_place_are_the_template(spark):
     assert texts_of(spark, pages) == stories
 
 
+def test_an_advert_in_all_articles_of_a_host_is_no_part_of_them(spark):
+    def page(i, advert):
+        return f"<body><nav>Home</nav><article><h1>Title {i}</h1><p>Story {i} begins.</p><p>{advert}</p><p>Story {i} ends.</p></article></body>"
+
+    pages = [(f"http://h.org/{i}", page(i, "Buy now!")) for i in range(8)] + [(f"http://one.org/{i}", page(i, "Said once.")) for i in range(1)]
+    pages += [(f"http://few.org/{i}", page(i, "As I wrote before.")) for i in range(3)]
+    assert texts_of(spark, pages) == [
+        *(f"Title {i}\n\nStory {i} begins.\n\nStory {i} ends." for i in range(8)),
+        "Title 0\n\nStory 0 begins.\n\nSaid once.\n\nStory 0 ends.",
+        *(f"Title {i}\n\nStory {i} begins.\n\nAs I wrote before.\n\nStory {i} ends." for i in range(3)),
+    ]
+
+
+def test_templates_too_many_to_broadcast_give_the_same_texts(spark, monkeypatch):
+    pages = [(f"http://h{i % 3}.org/{i}", f"<body><div><p>Frame {i % 3}</p><p>Text {i} of its own</p></div></body>") for i in range(30)] + [(None, None)]
+    expected = texts_of(spark, pages)
+    monkeypatch.setattr(page_text, "broadcast_if_small", lambda table: table)
+    assert texts_of(spark, pages) == expected == [f"Text {i} of its own" for i in range(30)] + [""]
+
+
 def test_longest_rising_part():
     rng = random.Random(8)
     for _ in range(100):
