@@ -9,8 +9,9 @@ pair of cells is sure to be shared.
 
 Documents that share signatures form a cluster, and each is compared with the
 cluster's first document only. From these differences follow those from the cluster's most central
-document, which most near copies are similar to. What is left to decide follows too: two documents that are similar,
-but not both similar to the central one, share one of the rarest shingles by which they differ from it.
+document, which most near copies are similar to. The others get a central document of their own, and so on: each has a
+family. What is left to decide follows too: two similar documents of different families share one of the
+rarest shingles by which they differ from the cluster's centre.
 So neither a large group of near copies nor a passage that many documents share leads to all pairs. Links are exact.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from .words import mix, text_slices, words_of
 CELLS = 3
 # Cells with fewer shingles than this say too little; the share's shingles are left out one by one instead.
 LEAST_COVERED = 2
+# Clusters are given further central documents while these bring together more documents than this.
+FAMILY = 32
 
 
 @dataclass(frozen=True)
@@ -219,24 +223,42 @@ def _from_centre(compared: DataFrame, like: Similarity) -> DataFrame:
     )
 
 
+def _families(compared: DataFrame, like: Similarity) -> DataFrame:
+    """(key, family): documents similar to a central one, which names their family.
+
+    The documents of a cluster that are not similar to its centre get one of their own, and so on,
+    while that still brings together more than FAMILY documents.
+    """
+    found, rest = [], compared
+    while True:
+        found.append(rest.where("similar").select("key", F.col("centre").alias("family")))
+        rest = rest.where("NOT similar").select("key", "first", "size", "differ")
+        sizes = [found[-1].groupBy("family").count(), rest.groupBy("first").count()]
+        if min(counts.agg(F.max("count")).first()[0] or 0 for counts in sizes) <= FAMILY:
+            return reduce(DataFrame.unionAll, found)
+        rest = saved(_from_centre(rest, like), "from-next-centre")
+
+
 def _open_pairs(compared: DataFrame, like: Similarity) -> DataFrame:
-    """(key, key2): documents that can be similar although not both are similar to their central one."""
+    """(key, key2): documents of different families that can be similar. `compared` has the `family` of each."""
     rank = F.row_number().over(Window.partitionBy("key").orderBy("n_docs", "shingle"))
     left = (
-        compared.select("key", "first", "size", "similar", F.size("differ").alias("n"), F.explode("differ").alias("shingle"))
+        compared.select("key", "first", "size", "family", F.size("differ").alias("n"), F.explode("differ").alias("shingle"))
         .join(_shingle_counts(compared), ["first", "shingle"])
         .withColumn("rank", rank)
         .where((F.col("rank") - 1) * like.percent <= F.col("size") * (100 - like.percent))
         .where("n_docs > 1")
         .drop("n_docs")
     )
-    right = left.select(*(F.col(c).alias(f"{c}2") for c in left.columns))
+    # Each meets the later families that have its shingle, and then their members: never its own family's.
+    families = left.select("first", "shingle", F.col("family").alias("family2")).distinct()
+    right = left.select("first", "shingle", *(F.col(c).alias(f"{c}2") for c in ("family", "key", "size", "n", "rank")))
     # Before the rarest shingle that both differ by, each has only shingles that the other lacks: too many rule the pair out.
     longer, most = F.col("n") - F.col("n2"), (F.col("size") + F.col("size2")) * (100 - like.percent)
     before, before2 = 2 * (F.col("rank") - 1), 2 * (F.col("rank2") - 1)
     can_be = ((before - longer) * (100 + like.percent) <= most) & ((before2 + longer) * (100 + like.percent) <= most)
-    same = (F.col("first") == F.col("first2")) & (F.col("shingle") == F.col("shingle2")) & (F.col("key") < F.col("key2"))
-    return left.join(right, same & ~(F.col("similar") & F.col("similar2")) & can_be).select("key", "key2").distinct()
+    met = left.join(families, ["first", "shingle"]).where("family < family2")
+    return met.join(right, ["first", "shingle", "family2"]).where(can_be).select("key", "key2").distinct()
 
 
 def _links(known: DataFrame, sets: DataFrame, kind: str, like: Similarity) -> DataFrame:
@@ -258,12 +280,14 @@ def _links(known: DataFrame, sets: DataFrame, kind: str, like: Similarity) -> Da
     compared = saved(_differences(pairs, kind, like), "differences")
     compared = saved(_from_centre(compared, like), "from-centre")
 
+    families = saved(_families(compared, like), "families")
+    compared = compared.join(families, "key", "left").withColumn("family", F.coalesce("family", "key"))
     one = compared.select("key", "size", "differ")
     other = compared.select(F.col("key").alias("key2"), F.col("size").alias("size2"), F.col("differ").alias("differ2"))
     found = _open_pairs(compared, like).join(one, "key").join(other, "key2")
     found = found.where(_is_similar(F.col("size") + F.col("size2"), _n_apart("differ", "differ2"), like))
 
-    return copies.toDF("a", "b").unionAll(compared.where("similar").select("key", "centre")).unionAll(found.select("key", "key2"))
+    return copies.toDF("a", "b").unionAll(families).unionAll(found.select("key", "key2"))
 
 
 def similar_groups(docs: DataFrame, like: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:

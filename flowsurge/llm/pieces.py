@@ -189,5 +189,5 @@ def _decoded(lists: pa.ListArray, table: pa.Array) -> Iterator[pa.Array]:
         spelled = table.take(part.flatten())
         if spelled.null_count:
             raise ValueError("ids outside the vocabulary")
-        texts = pc.binary_slice(pc.binary_join(pa.ListArray.from_arrays(ends, spelled), b""), 1)
-        yield pc.if_else(part.is_valid(), texts.cast(pa.string()), None)
+        texts = pc.binary_join(pa.ListArray.from_arrays(ends, spelled), b"")
+        yield pc.if_else(part.is_valid(), pc.utf8_slice_codeunits(texts.cast(pa.string()), 1), None)

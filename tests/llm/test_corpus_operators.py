@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from flowsurge.llm import page_text
+from flowsurge.llm import near_duplicates, page_text
 from flowsurge.llm.near_duplicates import Similarity, part_signatures, similar_groups
 from flowsurge.llm.page_text import extract_main_text, longest_rising
 from flowsurge.llm.repeated_passages import remove_repeated_passages
@@ -52,6 +52,24 @@ def test_groups_match_all_pairs(spark, k, percent):
     assert similar_groups(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_large_families_that_share_a_text_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(11)
+    common = [f"w{i}" for i in range(300)]
+    rows = []
+    for family in range(3):
+        own = [f"f{family}x{i}" if i % 5 == family else word for i, word in enumerate(common)]
+        for i in range(60):
+            words = list(own)
+            words[rng.randrange(300)] = f"e{rng.randint(0, 10**6)}"
+            rows.append((1000 * family + i, " ".join(words)))
+    open_pairs = []
+    find = near_duplicates._open_pairs
+    monkeypatch.setattr(near_duplicates, "_open_pairs", lambda *given: open_pairs.append(find(*given)) or open_pairs[-1])
+    found = similar_groups(documents(spark, rows), Similarity(3, 90)).collect()
+    assert all(r.component_id == r.doc_id // 1000 * 1000 for r in found) and len(found) == 180
+    assert open_pairs[0].count() <= 180
+
+
 def test_every_text_of_a_repeated_key_links(spark):
     rng = random.Random(9)
     base = [[f"w{rng.randint(0, 5000)}" for _ in range(80)] for _ in range(4)]
