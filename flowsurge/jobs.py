@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsurge.functions import columns as C
 from flowsurge.operators import calendar as cal
 from flowsurge.operators import flows as fl
+from flowsurge.operators import prefixes
 from flowsurge.operators import rates
 from flowsurge.operators import report as rp
 from flowsurge.operators import scoring
+from flowsurge.operators import segments
 from flowsurge.operators import series
+from flowsurge.operators import sessions
 from flowsurge.operators.ordering import sort_daily_traffic as number_daily_traffic
 from flowsurge.plans import daily as daily_plan
 from flowsurge.plans import learned
 from flowsurge.plans import report as report_plan
-from flowsurge.session import work_dir
+from flowsurge.session import saved, work_dir
 from flowsurge.sources import ip_lists
 from flowsurge.sources import scans
 from flowsurge.sources.tables import Tables
@@ -450,3 +453,31 @@ def learned_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses of later match days by the probability of being listed, learned from earlier lists."""
     t = _t(spark, tables_dir)
     return learned.learned_detection(_pivot(t), _season_slots(t), _lists(t))
+
+
+# --- senders ------------------------------------------------------------------------------
+
+
+def _watched(t: Tables) -> DataFrame:
+    return rates.watched_daily_flows(scans.scan_flows_day(t.flows), t.suspect_asn, t.routers)
+
+
+def sending_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each address keeps sending, and how many matches they overlap."""
+    t = _t(spark, tables_dir)
+    kickoffs = [r.ko for r in cal.league_kickoffs(t.fixtures, SEASON).select(C.epoch_seconds("ko_timestamp").alias("ko")).collect()]
+    return sessions.sending_sessions(_watched(t), t.flow_scale, kickoffs)
+
+
+def heavy_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address blocks that hold at least 1% of a match's traffic outside smaller such blocks."""
+    t = _t(spark, tables_dir)
+    volumes = prefixes.match_volumes(rates.bucket_rates(_watched(t), t.flow_scale), cal.league_kickoffs(t.fixtures, SEASON))
+    return prefixes.heavy_prefixes(saved(volumes, "match-volumes"))
+
+
+def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each top talker's day, cut into stretches of steady traffic."""
+    pivot = saved(_pivot(_t(spark, tables_dir)), "series")
+    dense = series.densify_series(pivot)
+    return segments.change_points(series.minmax_normalize(dense, series.top_talkers(pivot)), dense)
