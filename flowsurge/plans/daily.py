@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
@@ -20,12 +20,13 @@ from flowsurge.operators import calendar as cal
 from flowsurge.operators.rates import attach_daily_total, bucket_rates, heavy_senders, watched_daily_flows
 from flowsurge.operators.scoring import flag_surges, rank_within_kickoff, sparse_rise_count, sparse_rises
 from flowsurge.operators.series import traffic_pivot
-from flowsurge.session import broadcast_if_small, saved
+from flowsurge.session import broadcast_if_small
 from flowsurge.sources.ip_lists import write_ip_lists
 from flowsurge.sources.scans import scan_flows_day
 from flowsurge.sources.tables import DAILY_TRAFFIC, Tables
 
 DAILY_LATE_DAYS = 1
+LATEST_DAYS = 7
 
 
 def scale_for_days(flow_scale: DataFrame, days: Iterable[dt.date] | None) -> DataFrame:
@@ -57,19 +58,20 @@ def write_daily_traffic(daily: DataFrame, folder: str, days: Iterable[dt.date] =
 
     `days` are the days that were processed: one without heavy senders is left empty.
     """
-    spark = daily.sparkSession
-    rows = saved(daily, "daily-traffic")  # read twice below
+    days, written = sorted(set(days)), Observation()
+    if days:  # counted while the rows pass by on their way to the table
+        daily = daily.observe(written, *(F.count_if(F.col("bf_date") == F.lit(day)).alias(day.isoformat()) for day in days))
     (
-        rows.hint("rebalance", "bf_date")
+        daily.hint("rebalance", "bf_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bf_date")
         .parquet(folder)
     )
-    found = {r.bf_date for r in rows.select("bf_date").distinct().collect()}
-    empty = spark.createDataFrame([], DAILY_TRAFFIC).drop("bf_date")
-    for day in sorted(set(days) - found):
-        empty.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/bf_date={day.isoformat()}")
+    empty = daily.sparkSession.createDataFrame([], DAILY_TRAFFIC).drop("bf_date")
+    for day in days:
+        if not written.get[day.isoformat()]:
+            empty.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/bf_date={day.isoformat()}")
 
 
 def read_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +104,14 @@ def match_days(flows: DataFrame, fixtures: DataFrame, season: str) -> list[dt.da
 
     A match day without flows counts: its kick-offs get an empty list. One row per
     day comes back to the driver; the list becomes the literal partition filter of the daily scan.
+    Start times are read from the first and last partitions only: no flow is stored more than LATEST_DAYS after its start.
     """
-    day = C.utc_date("first_switched")
-    span = flows.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
-    if span["first"] is None:
+    stored = flows.agg(F.min("partition_date").alias("first"), F.max("partition_date").alias("last")).first()
+    if stored["first"] is None:
         return []
+    late, day = dt.timedelta(days=LATEST_DAYS), C.utc_date("first_switched")
+    ends = (F.col("partition_date") <= stored["first"] + late) | (F.col("partition_date") >= stored["last"] - late)
+    span = flows.where(ends).agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
     return [d for d in cal.kickoff_dates(fixtures, season) if span["first"] <= d <= span["last"]]
 
 

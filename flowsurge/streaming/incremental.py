@@ -2,8 +2,8 @@
 
 A file-source stream watches an inbox of list files. Each micro-batch
 
-1. stores its lines in a `received` table (one partition per batch, so a
-   replayed batch overwrites its own lines instead of adding to them),
+1. stores its lines in a `received` table by kick-off and batch, so that a replayed
+   batch overwrites its own lines, and later ones read only their kick-offs',
 2. records files whose names give no zoned kick-off in a `rejected` table,
 3. rebuilds every kick-off named by a valid file of the batch from all lines
    received so far for it, and replaces those kick-offs in the report table.
@@ -19,18 +19,26 @@ from __future__ import annotations
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsurge.functions import columns as C
 from flowsurge.plans.report import build_reports
 from flowsurge.sources.files import move_files
 from flowsurge.sources.ip_lists import kickoff_names, parse_ip_lists
 from flowsurge.sources.report_table import replace_kickoffs
 from flowsurge.sources.tables import Tables
 
-RECEIVED = "file_name STRING, path STRING, line STRING, batch_id INT"
+RECEIVED = "file_name STRING, path STRING, line STRING, ko_key STRING, batch_id INT"
+NO_KICKOFF = "none"
+
+
+def _kickoff_key() -> Column:
+    """The partition of a file's lines: its kick-off in microseconds since 1970."""
+    return F.coalesce(F.unix_micros(C.kickoff_from_name("file_name")).cast("string"), F.lit(NO_KICKOFF))
+
 
 def list_file_stream(spark: SparkSession, inbox: str, files_per_batch: int = 100) -> DataFrame:
     """Stream of (file_name, path, line) from list files landing in `inbox`, oldest first, whatever their age."""
@@ -57,13 +65,14 @@ def process_batch(t: Tables, batch: DataFrame, batch_id: int, work: str, archive
     if batch_id > 0:
         archive_batch(spark, batch_id - 1, work, archive)  # it is committed once this one runs
     (
-        batch.withColumn("batch_id", F.lit(batch_id))
+        batch.withColumns({"ko_key": _kickoff_key(), "batch_id": F.lit(batch_id)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("ko_key", "batch_id")
         .parquet(received)
     )
-    stored = spark.read.parquet(received).where(F.col("batch_id") == batch_id).drop("batch_id")
+    lines = spark.read.schema(RECEIVED).parquet(received)
+    stored = lines.where(F.col("batch_id") == batch_id)
     names = kickoff_names(stored)
     (
         names.where(~F.col("valid"))
@@ -76,8 +85,8 @@ def process_batch(t: Tables, batch: DataFrame, batch_id: int, work: str, archive
     new_kickoffs = names.where(F.col("valid")).select("ko_timestamp").distinct().checkpoint()
     if new_kickoffs.isEmpty():
         return
-    everything = spark.read.parquet(received).drop("batch_id")
-    lists = parse_ip_lists(everything).join(new_kickoffs, "ko_timestamp", "left_semi").checkpoint()
+    keys = [r[0] for r in stored.select("ko_key").distinct().collect()]  # a batch holds a bounded number of files
+    lists = parse_ip_lists(lines.where(F.col("ko_key").isin(keys))).checkpoint()
     report = build_reports(spark, t, lists, f"{work}/missing_ips/batch_id={batch_id}")
     replace_kickoffs(spark, report, new_kickoffs, table)
 
