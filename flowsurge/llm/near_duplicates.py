@@ -250,15 +250,19 @@ def _open_pairs(compared: DataFrame, like: Similarity) -> DataFrame:
         .where("n_docs > 1")
         .drop("n_docs")
     )
-    # Each meets the later families that have its shingle, and then their members: never its own family's.
-    families = left.select("first", "shingle", F.col("family").alias("family2")).distinct()
-    right = left.select("first", "shingle", *(F.col(c).alias(f"{c}2") for c in ("family", "key", "size", "n", "rank")))
+    # Members of the family that has a shingle most often meet only other families there, never each other.
+    of_family = left.groupBy("first", "shingle", "family").agg(F.count("*").alias("n_docs"))
+    largest = of_family.groupBy("first", "shingle").agg(F.max_by("family", F.struct("n_docs", "family")).alias("largest"), F.count("*").alias("families"))
+    left = left.join(largest.where("families > 1"), ["first", "shingle"]).withColumn("is_largest", F.col("family") == F.col("largest"))
+    left = left.drop("largest", "families")
+    right = left.select(*(F.col(c).alias(f"{c}2") for c in left.columns))
     # Before the rarest shingle that both differ by, each has only shingles that the other lacks: too many rule the pair out.
     longer, most = F.col("n") - F.col("n2"), (F.col("size") + F.col("size2")) * (100 - like.percent)
     before, before2 = 2 * (F.col("rank") - 1), 2 * (F.col("rank2") - 1)
     can_be = ((before - longer) * (100 + like.percent) <= most) & ((before2 + longer) * (100 + like.percent) <= most)
-    met = left.join(families, ["first", "shingle"]).where("family < family2")
-    return met.join(right, ["first", "shingle", "family2"]).where(can_be).select("key", "key2").distinct()
+    same = (F.col("first") == F.col("first2")) & (F.col("shingle") == F.col("shingle2")) & (F.col("family") != F.col("family2"))
+    once = F.col("is_largest2") | (F.col("key") < F.col("key2"))
+    return left.where("NOT is_largest").join(right, same & once & can_be).select("key", "key2").distinct()
 
 
 def _links(known: DataFrame, sets: DataFrame, kind: str, like: Similarity) -> DataFrame:
