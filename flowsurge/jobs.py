@@ -13,10 +13,14 @@ library default (`flowsurge.operators.calendar.DEFAULT_SEASON`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
 from flowsurge.operators import calendar as cal
 from flowsurge.operators import flows as fl
+from flowsurge.operators import groups
+from flowsurge.operators import lookalikes
+from flowsurge.operators import networks
 from flowsurge.operators import prefixes
 from flowsurge.operators import rates
 from flowsurge.operators import report as rp
@@ -29,6 +33,7 @@ from flowsurge.plans import daily as daily_plan
 from flowsurge.plans import learned
 from flowsurge.plans import report as report_plan
 from flowsurge.session import saved, work_dir
+from flowsurge.sources import flow_table
 from flowsurge.sources import ip_lists
 from flowsurge.sources import scans
 from flowsurge.sources.tables import Tables
@@ -43,6 +48,13 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 # --- scans and flow-level operators -------------------------------------------------------
 
 
+def ingest_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new flow table, loaded from the flows as a raw export: each flow once, by ingestion day."""
+    table = f"{work_dir(spark, 'ingest_flows')}/flows.parquet"
+    flow_table.ingest_flows(_t(spark, tables_dir).flows, table)
+    return flow_table.read_flow_table(spark, table)
+
+
 def scan_flows_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows of every start day read from that day's and the next day's partition."""
     return scans.scan_flows_day(_t(spark, tables_dir).flows)
@@ -481,3 +493,30 @@ def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     pivot = saved(_pivot(_t(spark, tables_dir)), "series")
     dense = series.densify_series(pivot)
     return segments.change_points(series.minmax_normalize(dense, series.top_talkers(pivot)), dense)
+
+
+def surging_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of addresses flagged at the same two or more kick-offs."""
+    t = _t(spark, tables_dir)
+    days = daily_plan.match_days(t.flows, t.fixtures, SEASON)
+    slots = daily_plan.kickoff_windows(t.fixtures, SEASON, days)
+    suspects = daily_plan.detect_surges(daily_plan.daily_ip_traffic(t, days), slots)
+    return groups.surging_together(suspects, [r.ko_timestamp for r in slots.select("ko_timestamp").collect()])
+
+
+def networks_to_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each network's traffic during matches next to the same hours of days without any."""
+    t = _t(spark, tables_dir)
+    first, last = daily_plan.flow_span(t.flows) or (None, None)
+    kickoffs = cal.league_kickoffs(t.fixtures, SEASON).where(C.utc_date("ko_timestamp").between(F.lit(first), F.lit(last)))
+    free = cal.free_days(t.fixtures, first, last) if first else []
+    return networks.networks_to_watch(scans.scan_flows_day(t.flows), t.flow_scale, t.suspect_asn, t.routers, kickoffs, free)
+
+
+def lookalike_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listed address, the five unlisted ones whose traffic around the kick-off has the most similar shape."""
+    t = _t(spark, tables_dir)
+    lists = saved(_lists(t), "lists")
+    days = [r.day for r in lists.select(C.utc_date("ko_timestamp").alias("day")).distinct().collect()]
+    pivot = saved(series.traffic_pivot(daily_plan.daily_ip_traffic(t, days)), "series")
+    return lookalikes.lookalike_addresses(lookalikes.match_series(pivot, lists))

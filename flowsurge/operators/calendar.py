@@ -121,6 +121,13 @@ def kickoff_dates(fixtures: DataFrame, season: str | None = DEFAULT_SEASON) -> l
     return sorted(r.d for r in rows)
 
 
+def free_days(fixtures: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
+    """Days from `first` to `last` on which no fixture of any competition kicks off."""
+    busy = {r.day for r in fixtures.select(C.utc_date("match_time_utc").alias("day")).distinct().collect()}
+    days = (first + dt.timedelta(days=n) for n in range((last - first).days + 1))
+    return [day for day in days if day not in busy]
+
+
 def sort_by_time(fixtures: DataFrame, season: str = DEFAULT_SEASON) -> DataFrame:
     """One season's league fixtures with `date_rank`: dense rank of date, newest first.
 

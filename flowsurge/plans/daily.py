@@ -99,20 +99,28 @@ def detect_surges(daily: DataFrame, slots: DataFrame) -> DataFrame:
     return rank_within_kickoff(flagged).select("ko_timestamp", "ip", "rise_count", "rank")
 
 
-def match_days(flows: DataFrame, fixtures: DataFrame, season: str) -> list[dt.date]:
-    """Days with a league kick-off of the season, from the first to the last day of the flows.
+def flow_span(flows: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last start day of the flows; None without flows.
 
-    A match day without flows counts: its kick-offs get an empty list. One row per
-    day comes back to the driver; the list becomes the literal partition filter of the daily scan.
     Start times are read from the first and last partitions only: no flow is stored more than LATEST_DAYS after its start.
     """
     stored = flows.agg(F.min("partition_date").alias("first"), F.max("partition_date").alias("last")).first()
     if stored["first"] is None:
-        return []
+        return None
     late, day = dt.timedelta(days=LATEST_DAYS), C.utc_date("first_switched")
     ends = (F.col("partition_date") <= stored["first"] + late) | (F.col("partition_date") >= stored["last"] - late)
     span = flows.where(ends).agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
-    return [d for d in cal.kickoff_dates(fixtures, season) if span["first"] <= d <= span["last"]]
+    return span["first"], span["last"]
+
+
+def match_days(flows: DataFrame, fixtures: DataFrame, season: str) -> list[dt.date]:
+    """Days with a league kick-off of the season, from the first to the last day of the flows.
+
+    A match day without flows counts: its kick-offs get an empty list. One row per
+    day comes back to the driver; the list becomes the literal partition filter of the daily scan.
+    """
+    span = flow_span(flows)
+    return [d for d in cal.kickoff_dates(fixtures, season) if span[0] <= d <= span[1]] if span else []
 
 
 def scheduled_detection(
