@@ -47,6 +47,8 @@ MORE_RULES = (
 
 _GAP = "\0"  # between literal strings: anything may stand here
 _MOST_STRINGS = 64
+_SPAN = "struct<start: int, rank: int, end: int>"
+_RUN = 200
 
 
 def _strings(nodes: list) -> list[str]:
@@ -117,13 +119,14 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], key: str, text: str) ->
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Matches of a rule that count, leftmost and without overlap, as (start, rank, end) in code points.
 
-    The pieces between matches tell where each match begins.
+    The pieces between matches tell where each match begins. They are added up in runs of _RUN matches, and then
+    run by run, as a growing list is copied with every addition.
     """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, 0).alias("match")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, rank: int, end: int>>").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["before"])
@@ -132,7 +135,24 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         span = F.array(F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(counts, F.concat(state["found"], span)).otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(parts, start, step, lambda state: state["found"])
+    def runs(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(_RUN))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(parts, first, F.lit(_RUN)), start, step))
+
+    def place(state: Column, run: Column) -> Column:
+        placed = F.struct(state["at"].alias("at"), run["found"].alias("found"))
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["runs"], F.array(placed)).alias("runs"))
+
+    def moved(run: Column) -> Column:
+        return F.transform(
+            run["found"],
+            lambda span: F.struct((run["at"] + span["start"]).alias("start"), span["rank"].alias("rank"), (run["at"] + span["end"]).alias("end")),
+        )
+
+    no_runs = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<at: int, found: array<{_SPAN}>>>").alias("runs"))
+    # An array of one names `parts`, so that the text is split once and not for every run.
+    found = F.get(F.transform(F.array(parts), runs), F.lit(0))
+    return F.flatten(F.aggregate(found, no_runs, place, lambda state: F.transform(state["runs"], moved)))
 
 
 def find_secrets(
@@ -146,7 +166,7 @@ def find_secrets(
     """
     kinds = candidates(docs, rules, key, text).select(F.col("key").alias("_key"), F.col("kinds").alias("_kinds"))
     marked = docs.join(kinds, F.col(key).eqNullSafe(F.col("_key")), "left")
-    none = F.array().cast("array<struct<start: int, rank: int, end: int>>")
+    none = F.array().cast(f"array<{_SPAN}>")
     found = [
         F.when(F.array_contains("_kinds", rule.kind), _spans(F.col(text), rule, rank)).otherwise(none)
         if trigram_query(rule.pattern)

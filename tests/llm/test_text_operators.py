@@ -108,6 +108,7 @@ def test_secrets_match_a_full_search(spark):
         "AKIA" + "Q" * 14, "AKIA" + "Q" * 13, "deadbeef" * 4, "ghp_" + "a1" * 18, "passwd=\"deadbeefdeadbeef00\"",
     ]
     texts = [None, "", *hidden, *("é " + prose(rng, 20) + h + prose(rng, 9) + rng.choice(hidden) for h in hidden)]
+    texts.append(" é\n".join(rng.choice(hidden) for _ in range(1_000)))
     rules = secrets.BASE_RULES + secrets.MORE_RULES
     found = secrets.find_secrets(table(spark, texts)).withColumn("clean", secrets.redacted(F.col("text"), F.col("spans")))
     for row in found.collect():
