@@ -241,7 +241,7 @@ def _pivot(t: Tables) -> DataFrame:
 
 
 def _rises(t: Tables) -> DataFrame:
-    pivot = _pivot(t)
+    pivot = series.deal_series(_pivot(t))
     norm = series.minmax_normalize(series.densify_series(pivot), series.top_talkers(pivot))
     return series.lagged_rise(series.centered_smooth(norm))
 
@@ -267,24 +267,24 @@ def top_talkers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def densify_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series completed to 288 slots."""
-    return series.densify_series(_pivot(_t(spark, tables_dir)))
+    return series.densify_series(series.deal_series(_pivot(_t(spark, tables_dir))))
 
 
 def minmax_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-talker series scaled to [0, 1]."""
-    pivot = _pivot(_t(spark, tables_dir))
+    pivot = series.deal_series(_pivot(_t(spark, tables_dir)))
     return series.minmax_normalize(series.densify_series(pivot), series.top_talkers(pivot))
 
 
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing eight-slot mean of the normalised series."""
-    pivot = _pivot(_t(spark, tables_dir))
+    pivot = series.deal_series(_pivot(_t(spark, tables_dir)))
     return series.rolling_mean(series.minmax_normalize(series.densify_series(pivot), series.top_talkers(pivot)))
 
 
 def centered_smooth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centred eight-slot mean of the normalised series."""
-    pivot = _pivot(_t(spark, tables_dir))
+    pivot = series.deal_series(_pivot(_t(spark, tables_dir)))
     return series.centered_smooth(series.minmax_normalize(series.densify_series(pivot), series.top_talkers(pivot)))
 
 
@@ -490,7 +490,7 @@ def heavy_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each top talker's day, cut into stretches of steady traffic."""
-    pivot = saved(_pivot(_t(spark, tables_dir)), "series")
+    pivot = series.deal_series(_pivot(_t(spark, tables_dir)))
     dense = series.densify_series(pivot)
     return segments.change_points(series.minmax_normalize(dense, series.top_talkers(pivot)), dense)
 

@@ -58,10 +58,14 @@ def change_points(normalized: DataFrame, dense: DataFrame) -> DataFrame:
                 found += segment_ends(part.flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1))
             yield pa.array(found, pa.list_(pa.int32()))
 
-    slots = F.array_sort(F.collect_list(F.struct("slot", "x", "gbps"))).alias("slots")
-    series = normalized.select(*SERIES_KEY, "slot", "x").join(dense.select(*SERIES_KEY, "slot", "gbps"), [*SERIES_KEY, "slot"])
-    cut = series.groupBy(*SERIES_KEY).agg(slots).withColumn("ends", F.arrow_udf(split, "array<int>")(F.col("slots.x")))
-    found = cut.select(*SERIES_KEY, F.col("slots.gbps").alias("gbps"), "ends", F.posexplode("ends").alias("place", "end"))
+    def by_slot(table: DataFrame, value: str) -> DataFrame:
+        slots = F.array_sort(F.collect_list(F.struct("slot", value)))
+        return table.groupBy(*SERIES_KEY).agg(slots.alias("slots")).select(*SERIES_KEY, F.col(f"slots.{value}").alias(value))
+
+    series = by_slot(normalized, "x").join(by_slot(dense, "gbps"), SERIES_KEY)  # one row each, so that no slots are shuffled
+    cut = series.withColumn("ends", F.arrow_udf(split, "array<int>")("x"))
+    # every series has an end; the plain posexplode would cut each series once more to filter those without
+    found = cut.select(*SERIES_KEY, "gbps", "ends", F.posexplode_outer("ends").alias("place", "end"))
     start = F.when(F.col("place") == 0, 0).otherwise(F.get("ends", F.col("place") - 1))
     mean = F.aggregate(F.slice("gbps", F.col("start") + 1, F.col("end") - F.col("start")), F.lit(0.0), lambda total, x: total + x)
 

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions import columns as C
+from flowsurge.session import saved
 
 TOP_TALKER_MIN_PEAK_GBPS = 0.02
 SMOOTH_SLOTS = 8
 RISE_LAG_SLOTS = 4
+SERIES_IN_TASK = 250
 
 SERIES_KEY = ["bf_date", "ip"]
 
@@ -49,24 +51,28 @@ def top_talkers(pivot: DataFrame, min_peak: float = TOP_TALKER_MIN_PEAK_GBPS) ->
     )
 
 
+def deal_series(pivot: DataFrame) -> DataFrame:
+    """`pivot`, computed once and dealt to tasks by series, about SERIES_IN_TASK to each, however many there are.
+
+    Series that are completed to 288 slots take far more memory than the size of their shuffled rows
+    suggests, so the number of tasks follows the number of series.
+    """
+    pivot = saved(pivot, "series")
+    count = pivot.select(*SERIES_KEY).distinct().count()
+    return pivot.repartition(count // SERIES_IN_TASK + 1, *SERIES_KEY)
+
+
 def densify_series(pivot: DataFrame) -> DataFrame:
     """Every series completed to 288 slots, absent slots as 0.
 
-    The zero grid is generated per series and summed with the present values,
-    which needs no join: present slots get `value + 0`.
+    The absent slots are added to each series while it is one row, so they are neither shuffled nor
+    aggregated.
     """
-    grid = (
-        pivot.select(*SERIES_KEY)
-        .distinct()
-        .select(*SERIES_KEY, F.explode(F.sequence(F.lit(0), F.lit(C.SLOTS_PER_DAY - 1))).alias("slot"))
-        .withColumn("gbps", F.lit(0.0))
-    )
-    return (
-        pivot.select(*SERIES_KEY, "slot", "gbps")
-        .unionByName(grid)
-        .groupBy(*SERIES_KEY, "slot")
-        .agg(F.sum("gbps").alias("gbps"))
-    )
+    sent = pivot.groupBy(*SERIES_KEY, "slot").agg(F.sum(F.coalesce("gbps", F.lit(0.0))).alias("gbps"))
+    series = sent.groupBy(*SERIES_KEY).agg(F.collect_list(F.struct("slot", "gbps")).alias("sent"))
+    absent = F.array_except(F.sequence(F.lit(0), F.lit(C.SLOTS_PER_DAY - 1)), F.col("sent.slot"))
+    zeros = F.transform(absent, lambda slot: F.struct(slot.alias("slot"), F.lit(0.0).alias("gbps")))
+    return series.select(*SERIES_KEY, F.inline(F.concat("sent", zeros)))
 
 
 def minmax_normalize(dense: DataFrame, talkers: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from flowsurge.operators import series
 from flowsurge.operators.prefixes import heavy_prefixes, match_volumes
 from flowsurge.operators.segments import change_points, segment_ends
 from flowsurge.operators.series import densify_series, minmax_normalize, top_talkers
@@ -80,3 +82,16 @@ def test_a_match_is_a_segment_of_the_day(spark):
         ("10.0.0.1", 3, "16 15:50", "17 00:00", 0.5),
         ("10.0.0.2", 1, "16 00:00", "17 00:00", 1.0),
     ]
+
+
+def test_tasks_follow_the_number_of_series(spark, monkeypatch):
+    monkeypatch.setattr(series, "SERIES_IN_TASK", 2)
+    day = KICKOFF.date()
+    rows = [(day, f"10.0.0.{n}", slot, 1.0 + n) for n in range(40) for slot in range(100, 110)]
+    pivot = series.deal_series(spark.createDataFrame(rows, "bf_date date, ip string, slot int, gbps double"))
+    dense = densify_series(pivot)
+    found = change_points(minmax_normalize(dense, top_talkers(pivot)), dense).withColumn("task", F.spark_partition_id())
+    for table, rows_each in ((dense.withColumn("task", F.spark_partition_id()), 288), (found, 3)):
+        held = table.groupBy("task").agg(F.countDistinct("ip").alias("ips"), F.count("*").alias("rows")).collect()
+        assert sum(r.ips for r in held) == 40 and all(r["rows"] == r.ips * rows_each for r in held)
+        assert len(held) > 10 and max(r.ips for r in held) < 10
