@@ -9,9 +9,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowsurge.operators import lookalikes
 from flowsurge.operators.groups import surging_together
+from flowsurge.sources import flow_table
 from flowsurge.sources.flow_table import ingest_flows, read_flow_table
 from flowsurge.sources.tables import FLOWS
 
@@ -102,3 +104,32 @@ def test_repeated_records_are_stored_once_on_their_first_day(spark, scratch):
     moved = load((*unknown, day), (*flow, day))
     assert moved == sorted([(*flow, day), (*unknown, day), (*other, next_day)], key=repr)
     assert load() == moved
+
+
+def test_new_flows_are_written_once_by_tasks_of_limited_size(spark, scratch, monkeypatch):
+    def no_copy(rows, name):
+        raise AssertionError(f"{name} are written outside the table")
+
+    monkeypatch.setattr(flow_table, "saved", no_copy)
+    monkeypatch.setattr(flow_table, "ROWS_IN_TASK", 50)
+    table = f"{scratch}/flows"
+    times = [START + dt.timedelta(minutes=15 * n) for n in range(400)]
+    rows = [(time, "10.0.0.1", "::", 1, 100, "192.0.2.1", time.date() + dt.timedelta(days=late)) for time in times for late in (1, 0)]
+    for part in (rows[:600], rows[400:]):  # the second export has flows of the first again
+        ingest_flows(spark.createDataFrame(part, FLOWS), table)
+    stored = read_flow_table(spark, table)
+    assert sorted(map(tuple, stored.collect())) == sorted(rows[1::2])
+    files = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(files) < 100 and len(files) < 50
+
+
+def test_a_load_that_broke_off_is_completed(spark, scratch):
+    flow, other = (START, None, "::", 1, 100, "192.0.2.1"), (START, "10.0.0.2", "::", 1, 100, "192.0.2.1")
+    days = [START.date() + dt.timedelta(days=n) for n in range(3)]
+    table = f"{scratch}/flows"
+    # made up: the flow was stored on its earlier days, but not yet taken from the later ones
+    left = spark.createDataFrame([*((*flow, day) for day in days), (*other, days[2])], FLOWS)
+    left.write.partitionBy("partition_date").parquet(table)
+    for _ in range(2):
+        ingest_flows(spark.createDataFrame([(*flow, days[0])], FLOWS), table)
+        assert sorted(map(tuple, read_flow_table(spark, table).collect()), key=repr) == sorted([(*flow, days[0]), (*other, days[2])], key=repr)
