@@ -68,6 +68,7 @@ def ingest_flows(export: DataFrame, table: str) -> None:
     seen = Observation()
     counted = flows.observe(seen, F.count_if(F.col("last_kept") > F.least(DAY, "kept")).alias("stored_later"))
     new = counted.where(f"{DAY} < kept OR ({DAY} IS NOT NULL AND kept IS NULL)")
-    new.select(*FLOW_COLUMNS).write.mode("append").partitionBy(DAY).parquet(table)
+    ordered = new.select(*FLOW_COLUMNS).sortWithinPartitions(DAY, "ipv4_src_addr", "ipv6_src_addr", "src_asn")  # for smaller files
+    ordered.write.mode("append").partitionBy(DAY).parquet(table)
     if seen.get["stored_later"]:
         _drop_later_copies(same_time(), table)
